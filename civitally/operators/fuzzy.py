@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from civitally.functions.fuzzy import label_score, match_form, sorted_form
 from civitally.operators.joins import bounded_broadcast
+from civitally.session import checkpoint_root
 
-# Bands used by nearest-label search, widest last.  A label whose best score
-# inside a band reaches the band's threshold cannot do better outside it.
-NEAREST_BANDS = (90.0, 60.0)
+# Length band of the first step of nearest-label search.  A label whose best
+# score inside the band reaches the band's threshold cannot do better outside it.
+NEAREST_BAND = 60.0
 
 
 def with_forms(df: DataFrame, label: str, prefix: str) -> DataFrame:
@@ -94,33 +95,28 @@ def nearest_reference(
     reference: DataFrame,
     ref_key: str,
     ref_label: str,
+    band: float = NEAREST_BAND,
 ) -> DataFrame:
     """For each distinct label, the reference row scoring highest, however low (ties: smallest ``ref_label``).
 
-    Exact search in widening length bands: a label settles in the first band
-    where its best score reaches the band's threshold, because any reference
-    outside the band scores below it.  Labels that settle nowhere (junk such as
-    'Unknown') are compared with every reference row of the final band, which
-    covers all lengths.
+    Exact search in two steps.  Candidates first come from the length band of
+    ``band``: a label whose best score there reaches ``band`` is settled,
+    because any reference outside the band scores below it.  Labels that do
+    not settle (junk such as 'Unknown') are compared with every reference row.
+    The distinct labels are checkpointed once, so both steps reuse them.
     """
-    left = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_")
+    checkpoint_root(labels.sparkSession)
+    left = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_").checkpoint()
     right = with_forms(reference.select(ref_key, ref_label), ref_label, "r_")
     carry = [ref_key, ref_label]
-    settled_parts = []
-    remaining = left
-    for t in NEAREST_BANDS:
-        best = _best_by(scored_pairs(remaining, right, t, keep_below=True), [label], ref_label, carry)
-        settled = best.where(F.col("score") >= t)
-        settled_parts.append(settled)
-        remaining = remaining.join(settled.select(label), on=label, how="left_anti")
-    # Last band: every reference length from 0 to the longest, so every pair is scored.
+    best = _best_by(scored_pairs(left, right, band, keep_below=True), [label], ref_label, carry)
+    settled = best.where(F.col("score") >= band)
+    remaining = left.join(settled.select(label), on=label, how="left_anti")
+    # Every reference length from 0 to the longest, so every remaining pair is scored.
     max_len = right.agg(F.max("r_len")).scalar()
     rest = remaining.withColumn("_len", F.explode(F.sequence(F.lit(0), F.coalesce(max_len, F.lit(0)))))
     right_any = right.withColumnRenamed("r_len", "_len")
     last = rest.join(bounded_broadcast(right_any), on="_len", how="inner").withColumn(
         "score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
-    settled_parts.append(_best_by(last, [label], ref_label, carry))
-    out = settled_parts[0]
-    for p in settled_parts[1:]:
-        out = out.unionByName(p)
+    out = settled.unionByName(_best_by(last, [label], ref_label, carry))
     return out.select(label, *carry, "score")

@@ -26,11 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     """Count exact repeat rows once.
 
-    When the table has a row key (rows equal on it are copies), de-duplicate on
-    that key; otherwise on every column.
+    A whole-row distinct is a hash aggregate with every column as key and no
+    buffer, which Spark runs with map-side de-duplication before the shuffle.
+    (De-duplicating on a row key would keep ``first`` of every other column and
+    fall back to a sort-based aggregate.)
     """
-    keys = schemas.ROW_KEYS.get(name) if name else None
-    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    return df.distinct()
 
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
