@@ -34,6 +34,22 @@ def clean_activity(activity: DataFrame) -> DataFrame:
     return activity.withColumn("pupil_count", nan_to_null("pupil_count"))
 
 
+def typed_activity(activity: DataFrame) -> DataFrame:
+    """Typed activity rows: NaN pupils to null, list text to arrays (None items kept as nulls), calendar day."""
+    return activity.select(
+        "activity_id", "date", F.to_date("date").alias("day"), nan_to_null("pupil_count").alias("pupil_count"),
+        "school_count", parse_list_text("schools").alias("schools"), parse_list_text("wards").alias("wards"))
+
+
+def activity_ingest(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows with a date, quarantined rows without one)."""
+    return typed_activity(activity.where(F.col("date").isNotNull())), activity.where(F.col("date").isNull())
+
+
+def run_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ingest(read_distinct(spark, data_dir, "school_activity"))[0]
+
+
 # --------------------------------------------------------------------------- weekly series
 
 def weekly_engagement(activity: DataFrame) -> DataFrame:
