@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.fuzzy import label_score, match_form, sorted_form
+from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
 from civitally.operators.joins import bounded_broadcast
 from civitally.session import checkpoint_root
 
@@ -120,3 +120,93 @@ def nearest_reference(
         "score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
     out = settled.unionByName(_best_by(last, [label], ref_label, carry))
     return out.select(label, *carry, "score")
+
+
+# --------------------------------------------------------------------------- similarity self-join
+
+def _segment_sql(l: str, i: str, threshold: int) -> tuple[str, str]:
+    """SQL for the start and length of segment ``i`` of a string of length ``l``.
+
+    A string of length l is cut into ``l * (100 - t) div t + 1`` near-equal
+    segments; the last ``l mod k`` segments are one longer.
+    """
+    k = f"(({l}) * {100 - threshold} div {threshold} + 1)"
+    base = f"(({l}) div {k})"
+    short = f"({k} - ({l}) % {k})"
+    length = f"({base} + IF({i} >= {short}, 1, 0))"
+    start = f"({i} * {base} + greatest(0, {i} - {short}))"
+    return start, length
+
+
+def _index_entries(form: str, threshold: int) -> str:
+    """SQL array of (l, i, seg): the segments of ``form`` (the shorter string of a pair)."""
+    start, length = _segment_sql("length(f)", "i", threshold)
+    k = f"(length(f) * {100 - threshold} div {threshold})"
+    return (f"transform(sequence(0, {k}), i -> named_struct('l', length(f), 'i', i, "
+            f"'seg', substring(f, {start} + 1, {length})))").replace("f)", f"{form})").replace("(f,", f"({form},")
+
+
+def _probe_entries(form: str, threshold: int) -> str:
+    """SQL array of (l, i, seg): substrings of ``form`` (the longer string) that a partner's segments must hit.
+
+    For each admissible partner length l and segment i, the substrings of the
+    same length starting within ``tau`` of the segment's own start.
+    """
+    m = f"length({form})"
+    tau = f"({m} * {100 - threshold} div 100)"
+    start, length = _segment_sql("l", "i", threshold)
+    lo = f"greatest(0, {start} - {tau})"
+    hi = f"least({m} - {length}, {start} + {tau})"
+    positions = f"IF({lo} <= {hi}, sequence({lo}, {hi}), CAST(array() AS array<int>))"
+    per_segment = f"transform({positions}, q -> named_struct('l', l, 'i', i, 'seg', substring({form}, q + 1, {length})))"
+    per_length = f"flatten(transform(sequence(0, l * {100 - threshold} div {threshold}), i -> {per_segment}))"
+    return f"flatten(transform(sequence(greatest(1, {m} - {tau}), {m}), l -> {per_length}))"
+
+
+def close_form_pairs(forms: DataFrame, threshold: int = 90) -> DataFrame:
+    """Pairs of distinct strings in ``forms(f)`` scoring at least ``threshold`` (score of the strings as given).
+
+    Exact: if two strings are within the allowed edit distance tau, cutting
+    the shorter into tau+1 segments leaves one segment unedited, and it occurs
+    in the longer string within tau positions of where it starts.  Candidate
+    pairs are therefore found by an equi-join on (length, segment number,
+    segment text) and then scored; no pair that can reach the threshold is
+    missed, and no all-pairs product is formed.
+    """
+    f = forms.select(F.col("f")).where(F.length("f") > 0).distinct()
+    index = f.select(F.col("f").alias("s"), F.explode(F.expr(_index_entries("f", threshold))).alias("k"))
+    probe = f.select(F.col("f").alias("r"), F.explode(F.expr(_probe_entries("f", threshold))).alias("k"))
+    cand = index.join(probe, on="k").where(F.col("s") != F.col("r")).select(
+        F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b")).distinct()
+    return cand.where(pair_score("a", "b") >= threshold)
+
+
+def similarity_clusters(labels: DataFrame, label: str = "label", threshold: int = 90) -> DataFrame:
+    """Clusters of labels linked by a score of at least ``threshold``, closed transitively.
+
+    A link holds when the plain forms or the word-sorted forms are close.
+    Labels sharing a plain form are one vertex (the form); forms sharing a
+    sorted form are joined to that group's smallest plain form; close plain
+    forms and close sorted forms (through their groups) add the remaining
+    edges.  Components are named by their smallest label.  A label whose form
+    is empty scores 0 with everything and stays alone.
+    """
+    from civitally.operators.graph import connected_components
+
+    nodes = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_")
+    linked = nodes.where(F.col("l_len") > 0)
+    plain_pairs = close_form_pairs(linked.select(F.col("l_form").alias("f")), threshold)
+    sorted_pairs = close_form_pairs(linked.select(F.col("l_sorted").alias("f")), threshold)
+    groups = linked.groupBy("l_sorted").agg(F.min("l_form").alias("rep"))
+    same_sorted = linked.join(groups, "l_sorted").select(F.col("l_form").alias("src"), F.col("rep").alias("dst"))
+    rep_a, rep_b = groups.alias("ga"), groups.alias("gb")
+    close_sorted = sorted_pairs.join(rep_a, sorted_pairs["a"] == F.col("ga.l_sorted")).join(
+        rep_b, sorted_pairs["b"] == F.col("gb.l_sorted")).select(F.col("ga.rep").alias("src"), F.col("gb.rep").alias("dst"))
+    edges = plain_pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(same_sorted) \
+        .unionByName(close_sorted)
+    comp = connected_components(linked.select(F.col("l_form").alias("id")), edges)
+    members = linked.join(comp, linked["l_form"] == comp["id"]).select(label, "component")
+    named = members.groupBy("component").agg(F.min(label).alias("cluster"))
+    clustered = members.join(named, "component").select(label, "cluster")
+    alone = nodes.where(F.col("l_len") == 0).select(label, F.col(label).alias("cluster"))
+    return clustered.unionByName(alone)
