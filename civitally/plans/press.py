@@ -8,6 +8,8 @@ publication date unless they say otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from civitally.functions.numeric import nan_to_null, sum0
 from civitally.functions.text import headline_key, trim_ws
 from civitally.operators.aggregate import reconcile
 from civitally.operators.reshape import kept_tags, split_tags, tag_counts
+from civitally.session import checkpoint_root
 from civitally.sources.schemas import PRESS_FEED
 from civitally.sources.tables import read_table
 
@@ -411,3 +414,72 @@ def clean_articles(feed: DataFrame, archive: DataFrame) -> tuple[DataFrame, Data
 def run_press_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, _ = clean_articles(read_table(spark, data_dir, "press_feed"), read_table(spark, data_dir, "press_archive"))
     return clean
+
+
+# --------------------------------------------------------------------------- near copies
+
+def _shingles(text: str, k: int):
+    t = F.col(text)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(t) - k + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(t, i, k)))
+
+
+# Seeds of the MinHash functions: function j hashes a shingle's 64-bit hash
+# together with seed j.
+_MINHASH_MASKS = [int.from_bytes(hashlib.sha256(f"minhash-{j}".encode()).digest()[:8], "big", signed=True)
+                  for j in range(64)]
+
+
+def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int = 10, rows: int = 5,
+                            shingle: int = 4) -> DataFrame:
+    """Clusters of articles whose headlines are near copies (Jaccard similarity of character shingles).
+
+    Work is on distinct headline keys, so a headline syndicated to many
+    articles is one node.  Shingles are exploded and hashed once, and the
+    MinHash signature (one seeded re-hash per function) is a single grouped
+    aggregate of minima.  Signatures are cut into bands; keys
+    sharing a band bucket are linked to the bucket's smallest key when their
+    exact Jaccard similarity reaches ``similarity`` (a star per bucket, never
+    all pairs).  Connected components of the links form the clusters.
+    """
+    from civitally.operators.graph import connected_components
+
+    checkpoint_root(arts.sparkSession)
+    keyed = arts.withColumn("headline_key", headline_key("news_headline")).where(
+        F.col("headline_key").isNotNull()).select("article_id", "source", "outlet", "news_date", "headline_key") \
+        .checkpoint()
+    keys = keyed.select("headline_key").distinct()
+    hashed = keys.select("headline_key", F.explode(_shingles("headline_key", shingle)).alias("_s")).select(
+        "headline_key", F.xxhash64("_s").alias("_h"))
+    n = bands * rows
+    sigs = hashed.groupBy("headline_key").agg(
+        *[F.min(F.xxhash64("_h", F.lit(m))).alias(f"_m{j}") for j, m in enumerate(_MINHASH_MASKS[:n])]).checkpoint()
+    band_hash = F.array(*[F.struct(F.lit(b).alias("band"),
+                                   F.xxhash64(*[f"_m{j}" for j in range(b * rows, (b + 1) * rows)]).alias("bucket"))
+                          for b in range(bands)])
+    buckets = sigs.select("headline_key", F.explode(band_hash).alias("_b"))
+    reps = buckets.groupBy("_b").agg(F.min("headline_key").alias("rep"))
+    cand = buckets.join(reps, "_b").where(F.col("headline_key") != F.col("rep")).select("headline_key", "rep") \
+        .distinct()
+    # Signature agreement estimates the Jaccard similarity cheaply; only
+    # pairs near the threshold get the exact shingle comparison.
+    sig_a = sigs.select("headline_key", *[F.col(f"_m{j}").alias(f"_a{j}") for j in range(n)])
+    sig_b = sigs.select(F.col("headline_key").alias("rep"), *[F.col(f"_m{j}").alias(f"_b{j}") for j in range(n)])
+    agree = sum((F.when(F.col(f"_a{j}") == F.col(f"_b{j}"), 1).otherwise(0) for j in range(n)), F.lit(0)) / n
+    sh_a, sh_b = _shingles("headline_key", shingle), _shingles("rep", shingle)
+    jaccard = F.size(F.array_intersect(sh_a, sh_b)) / F.size(F.array_union(sh_a, sh_b))
+    # One expression, so the exact comparison cannot be pushed below the signature joins.
+    checked = F.when(agree >= similarity - 0.2, jaccard)
+    edges = cand.join(sig_a, "headline_key").join(sig_b, "rep").where(checked >= similarity).select(
+        F.col("headline_key").alias("src"), F.col("rep").alias("dst")).checkpoint()
+    comp = connected_components(keys.select(F.col("headline_key").alias("id")), edges)
+    with_cluster = keyed.join(comp.withColumnRenamed("id", "headline_key").withColumnRenamed("component", "cluster"),
+                              "headline_key")
+    sizes = with_cluster.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_articles"),
+                                                F.count_distinct("outlet").alias("cluster_outlets"))
+    return with_cluster.join(sizes, "cluster").select(
+        "article_id", "source", "outlet", "news_date", "headline_key", "cluster", "cluster_articles", "cluster_outlets")
+
+
+def run_press_near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicate_clusters(read_articles(spark, data_dir))
