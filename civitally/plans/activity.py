@@ -280,3 +280,39 @@ def school_headlines(
 def run_school_headlines(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return school_headlines(read_distinct(spark, data_dir, "school_activity"),
                             read_table(spark, data_dir, "schools"), read_table(spark, data_dir, "wards"), as_of)
+
+
+# --------------------------------------------------------------------------- scorecard
+
+def ward_scorecard(activity: DataFrame, schools: DataFrame, wards: DataFrame, ward_values: DataFrame,
+                   returns: DataFrame) -> DataFrame:
+    """One row per ward: grant ward values by theme, school coverage, pupils reached and event attendance.
+
+    ``ward_values`` is the published grant ward table (ward_code, metric = ward
+    theme, value).  Every input is reduced to one row per ward before the joins.
+    """
+    themes = {"applicant_based": "WARDS - APPLICANT BASED", "funded": "WARDS - FUNDED",
+              "receiving_activity": "WARDS - RECEIVING ACTIVITY"}
+    grant = ward_values.groupBy("ward_code").agg(
+        *[F.sum(F.when(F.col("metric") == t, F.col("value"))).alias(k) for k, t in themes.items()])
+    coverage = ward_engagement_coverage(activity, schools, wards).select(
+        "ward_code", "schools_engaged", "count_of_schools", "pupil_engagements")
+    events = returns.where(F.col("ward_code").isNotNull()).groupBy("ward_code").agg(
+        F.sum("in_person").alias("in_person"), F.sum("online").alias("online"))
+    out = wards.select("ward_code", "ward_name").join(grant, "ward_code", "left").join(
+        coverage, "ward_code", "left").join(events, "ward_code", "left")
+    zero = ["applicant_based", "funded", "receiving_activity", "in_person", "online"]
+    out = out.select("ward_code", "ward_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero[:3]],
+                     "schools_engaged", "count_of_schools", "pupil_engagements",
+                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero[3:]])
+    return out.withColumn("pupils_per_funded", F.try_divide(F.col("pupil_engagements").cast("double"),
+                                                            F.when(F.col("funded") != 0, F.col("funded").cast("double"))))
+
+
+def run_ward_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from civitally.plans.grants import metric_totals, ward_tables
+
+    wards = read_table(spark, data_dir, "wards")
+    values = ward_tables(metric_totals(read_table(spark, data_dir, "grant_sheets")), wards)
+    return ward_scorecard(read_distinct(spark, data_dir, "school_activity"), read_table(spark, data_dir, "schools"),
+                          wards, values, read_distinct(spark, data_dir, "event_returns"))
