@@ -114,3 +114,40 @@ def test_clusters_match_brute_force(spark):
         comps.setdefault(find(s), []).append(s)
     expected = {s: min(members) for members in comps.values() for s in members}
     assert got == expected
+
+
+def test_activity_ward_canonical_on_tables(spark, sf001):
+    import os
+
+    from civitally.plans import activity
+
+    wards = [(r["ward_code"], r["ward_name"]) for r in
+             spark.read.parquet(os.path.join(sf001, "wards.parquet")).collect()]
+    got = activity.run_activity_ward_canonical(spark, sf001).collect()
+    assert got
+    for r in got:
+        best = min(wards, key=lambda w: (-score(r["label"], w[1]), w[1]))
+        assert (r["ward_code"], round(r["score"], 9)) == (best[0], round(score(r["label"], best[1]), 9)), r
+
+
+def test_ward_label_matching_on_tables(spark, sf001):
+    import os
+
+    from civitally.plans import grants
+
+    wards = [(r["ward_code"], r["ward_name"]) for r in
+             spark.read.parquet(os.path.join(sf001, "wards.parquet")).collect()]
+    totals = grants.metric_totals(spark.read.parquet(os.path.join(sf001, "grant_sheets.parquet")))
+    groups = {}
+    for r in grants.ward_rows(totals).collect():
+        if r["metric"] is not None:
+            groups.setdefault((r["workbook"], r["programme"], r["theme"]), set()).add(r["metric"])
+    got = {(r["workbook"], r["programme"], r["theme"], r["ward_code"]): (r["best_label"], r["score"])
+           for r in grants.run_ward_label_matching(spark, sf001).collect()}
+    assert len(got) == len(groups) * len(wards)
+    for key, labels in groups.items():
+        for code, name in wards:
+            scored = sorted((-score(lab, name), lab) for lab in labels)
+            expected = (scored[0][1], -scored[0][0]) if scored and -scored[0][0] >= 90 else (None, None)
+            actual = got[(*key, code)]
+            assert actual[0] == expected[0] and (actual[1] is None or abs(actual[1] - expected[1]) < 1e-9), (key, code)
