@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.text import diversity_slug, theme_slug
 from civitally.plans import activity, festival, grants, press
-from civitally.session import job_folder
+from civitally.session import checkpoint_root, job_folder
 from civitally.sources.files import write_csv
 from civitally.sources.tables import read_distinct, read_table
 
@@ -34,9 +34,11 @@ def grant_returns_publish(spark: SparkSession, input_dir: str, output_dir: str)
     wards = read_table(spark, input_dir, "wards")
     totals = grants.metric_totals(sheets)
 
-    themes = grants.theme_tables(totals)
-    ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric"))
-    strands = grants.strand_summary(totals)
+    checkpoint_root(spark)
+    # Each output is materialised once, then written and counted from the checkpoint.
+    themes = grants.theme_tables(totals).checkpoint()
+    ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")).checkpoint()
+    strands = grants.strand_summary(totals).checkpoint()
 
     write_csv(themes, os.path.join(output_dir, "theme_tables"), ["workbook", "programme", "theme_slug"])
     write_csv(ward_tab, os.path.join(output_dir, "ward_tables"), ["workbook", "programme", "theme_slug"])
@@ -56,7 +58,8 @@ def run_grant_returns_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversity_publish(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """One applied-versus-funded table per workbook, strand and demographic theme."""
     report = grants.diversity_report(grants.metric_totals(read_table(spark, input_dir, "grant_sheets")))
-    report = report.withColumn("theme_slug", diversity_slug("theme"))
+    checkpoint_root(spark)
+    report = report.withColumn("theme_slug", diversity_slug("theme")).checkpoint()
     write_csv(report, os.path.join(output_dir, "diversity"), ["workbook", "strand", "theme_slug"])
     return report.groupBy("workbook", "strand", "theme_slug").agg(F.count(F.lit(1)).alias("rows"))
 

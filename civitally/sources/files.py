@@ -25,9 +25,14 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: Sequen
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with headered CSV, every field quoted; one folder per partition value.
 
-    Groups with no rows produce no folder.  Re-running replaces the whole
-    output, so a re-run leaves exactly the files of the new run.
+    Groups with no rows produce no folder.  Rows are first hash-partitioned
+    on the group columns, so a group is written by one task as one file.
+    Re-running replaces the whole output, so a re-run leaves exactly the
+    files of the new run.
     """
+    if partition_by:
+        # One task per group writes its folder, so each group is one file, not one file per task.
+        df = df.repartition(*[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
