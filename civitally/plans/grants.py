@@ -8,7 +8,7 @@ grouping columns here, so each report is one plan over all workbooks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.formatting import number_label
@@ -215,8 +215,8 @@ def theme_tables(totals: DataFrame) -> DataFrame:
     """Rounded mean value per metric of each plain theme, with the theme's row total (sum of rounded values)."""
     per_metric = plain_theme_rows(totals).groupBy("workbook", "programme", "theme", "metric").agg(
         F.bround(F.avg("total"), 0).cast("long").alias("value"))
-    theme_sum = per_metric.groupBy("workbook", "programme", "theme").agg(F.sum("value").alias("row_total"))
-    return per_metric.join(theme_sum, ["workbook", "programme", "theme"]).select(
+    theme = Window.partitionBy("workbook", "programme", "theme")
+    return per_metric.withColumn("row_total", F.sum("value").over(theme)).select(
         "workbook", "programme", "theme", theme_slug("theme").alias("theme_slug"),
         sanitize_header("metric").alias("metric"), "value", F.col("row_total").cast("long"))
 

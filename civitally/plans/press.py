@@ -51,12 +51,14 @@ def _version(feed: DataFrame, pick) -> DataFrame:
     """One row per article id: the version chosen by ``pick`` (F.max / F.min) on ingested_at.
 
     A single grouped aggregate with map-side partial aggregation; the struct
-    orders by ingested_at first, and rows equal there are exact copies.
+    orders by ingested_at first, and rows equal there are exact copies.  Only
+    the columns ``feed`` carries are kept, so callers that select a few
+    columns first read only those from the scan.
     """
-    others = [c for c in FEED_COLUMNS if c not in ("article_id", "ingested_at")]
+    cols = feed.columns
+    others = [c for c in cols if c not in ("article_id", "ingested_at")]
     chosen = feed.groupBy("article_id").agg(pick(F.struct("ingested_at", *others)).alias("_v"))
-    return chosen.select("article_id", *[F.col(f"_v.{c}").alias(c) for c in ["ingested_at", *others]]).select(
-        *FEED_COLUMNS)
+    return chosen.select("article_id", *[F.col(f"_v.{c}").alias(c) for c in ["ingested_at", *others]]).select(*cols)
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -69,15 +71,27 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     return _version(feed, F.min)
 
 
-def articles(feed: DataFrame, archive: DataFrame) -> DataFrame:
-    """Articles of both feeds with a ``source`` column ('feed' / 'archive')."""
+def articles(feed: DataFrame, archive: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Articles of both feeds with a ``source`` column ('feed' / 'archive').
+
+    With ``columns``, only those columns (plus article_id) are kept: the feed
+    is pruned before its per-id aggregate, so the scan reads just them; the
+    archive is de-duplicated on whole rows first, since a repeat is a repeat
+    of every column.
+    """
+    if columns is not None:
+        feed = feed.select("article_id", "ingested_at", *[c for c in columns if c in feed.columns])
     current = latest_versions(feed).withColumn("source", F.lit("feed"))
-    older = archive.dropDuplicates().withColumn("source", F.lit("archive"))
-    return current.unionByName(older, allowMissingColumns=True)
+    older = archive.dropDuplicates()
+    if columns is not None:
+        older = older.select("article_id", *[c for c in columns if c in archive.columns])
+    older = older.withColumn("source", F.lit("archive"))
+    out = current.unionByName(older, allowMissingColumns=True)
+    return out if columns is None else out.select("article_id", "source", *columns)
 
 
-def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return articles(read_table(spark, data_dir, "press_feed"), read_table(spark, data_dir, "press_archive"))
+def read_articles(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return articles(read_table(spark, data_dir, "press_feed"), read_table(spark, data_dir, "press_archive"), columns)
 
 
 def in_window(df: DataFrame, col: str = "news_date") -> DataFrame:
@@ -104,7 +118,7 @@ def media_by_medium(arts: DataFrame) -> DataFrame:
 
 
 def run_media_by_medium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return media_by_medium(read_articles(spark, data_dir))
+    return media_by_medium(read_articles(spark, data_dir, ["news_date", "medium", "news_headline"]))
 
 
 def sorted_media_counts(counts: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ def press_monthly_by_medium(arts: DataFrame) -> DataFrame:
 
 
 def run_press_monthly_by_medium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return press_monthly_by_medium(read_articles(spark, data_dir))
+    return press_monthly_by_medium(read_articles(spark, data_dir, ["news_date", "medium", "news_headline"]))
 
 
 # --------------------------------------------------------------------------- region tags
@@ -148,7 +162,7 @@ def media_monthly_regions(arts: DataFrame) -> DataFrame:
 
 
 def run_media_monthly_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return media_monthly_regions(read_articles(spark, data_dir))
+    return media_monthly_regions(read_articles(spark, data_dir, ["news_date", "custom_tags"]))
 
 
 def press_tag_explode(arts: DataFrame) -> DataFrame:
@@ -159,7 +173,7 @@ def press_tag_explode(arts: DataFrame) -> DataFrame:
 
 
 def run_press_tag_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return press_tag_explode(read_articles(spark, data_dir))
+    return press_tag_explode(read_articles(spark, data_dir, ["news_date", "custom_tags"]))
 
 
 def region_total_reconcile(arts: DataFrame) -> DataFrame:
@@ -174,7 +188,7 @@ def region_total_reconcile(arts: DataFrame) -> DataFrame:
 
 
 def run_region_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_total_reconcile(read_articles(spark, data_dir))
+    return region_total_reconcile(read_articles(spark, data_dir, ["news_date", "custom_tags"]))
 
 
 def media_headlines(arts: DataFrame, editorial_articles: int = EDITORIAL_ARTICLES) -> DataFrame:
@@ -213,7 +227,7 @@ def media_headlines(arts: DataFrame, editorial_articles: int = EDITORIAL_ARTICLE
 
 
 def run_media_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return media_headlines(read_articles(spark, data_dir))
+    return media_headlines(read_articles(spark, data_dir, ["news_date", "news_headline", "uv", "audience_reach", "custom_tags"]))
 
 
 # --------------------------------------------------------------------------- unions and overlap
@@ -261,7 +275,7 @@ def outlet_monthly_running(arts: DataFrame) -> DataFrame:
 
 
 def run_outlet_monthly_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlet_monthly_running(read_articles(spark, data_dir))
+    return outlet_monthly_running(read_articles(spark, data_dir, ["news_date", "outlet"]))
 
 
 def outlet_rank_by_reach(arts: DataFrame, top: int = 10) -> DataFrame:
@@ -275,7 +289,7 @@ def outlet_rank_by_reach(arts: DataFrame, top: int = 10) -> DataFrame:
 
 
 def run_outlet_rank_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlet_rank_by_reach(read_articles(spark, data_dir))
+    return outlet_rank_by_reach(read_articles(spark, data_dir, ["news_date", "outlet", "audience_reach"]))
 
 
 def compact_number_labels(arts: DataFrame) -> DataFrame:
@@ -286,7 +300,7 @@ def compact_number_labels(arts: DataFrame) -> DataFrame:
 
 
 def run_compact_number_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compact_number_labels(read_articles(spark, data_dir))
+    return compact_number_labels(read_articles(spark, data_dir, ["outlet", "audience_reach"]))
 
 
 def press_top_outlets(feed: DataFrame, top: int = 20) -> DataFrame:
@@ -314,7 +328,7 @@ def press_duplicate_headlines(arts: DataFrame) -> DataFrame:
 
 
 def run_press_duplicate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return press_duplicate_headlines(read_articles(spark, data_dir))
+    return press_duplicate_headlines(read_articles(spark, data_dir, ["news_headline", "outlet", "news_date"]))
 
 
 def press_distinct_headlines_approx(arts: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -325,7 +339,7 @@ def press_distinct_headlines_approx(arts: DataFrame, lg_k: int = 14) -> DataFram
 
 
 def run_press_distinct_headlines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return press_distinct_headlines_approx(read_articles(spark, data_dir))
+    return press_distinct_headlines_approx(read_articles(spark, data_dir, ["news_date", "news_headline"]))
 
 
 def press_reach_quantiles_approx(arts: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -342,7 +356,7 @@ def press_reach_quantiles_approx(arts: DataFrame, accuracy: int = 10000) -> Data
 
 
 def run_press_reach_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return press_reach_quantiles_approx(read_articles(spark, data_dir))
+    return press_reach_quantiles_approx(read_articles(spark, data_dir, ["news_date", "medium", "audience_reach"]))
 
 
 # --------------------------------------------------------------------------- arrival and bursts
@@ -482,4 +496,4 @@ def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int
 
 
 def run_press_near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return near_duplicate_clusters(read_articles(spark, data_dir))
+    return near_duplicate_clusters(read_articles(spark, data_dir, ["news_headline", "outlet", "news_date"]))
