@@ -93,3 +93,11 @@ def derive_metrics(
     pairs = F.array(*[F.struct(F.lit(k).alias(kpi_col), F.col(f"_kpi_{i}").alias("value"))
                       for i, k in enumerate(kpis)])
     return wide.select(*group_keys, F.inline(pairs))
+
+
+def unassigned_residual(total: DataFrame, assigned: DataFrame, measure: str) -> DataFrame:
+    """Grand total minus what was attributed to areas, as one row; negative when rows credit several areas."""
+    spark = total.sparkSession
+    whole = total.agg(F.coalesce(F.sum(measure), F.lit(0)).alias("t")).select("t").scalar()
+    parts = assigned.agg(F.coalesce(F.sum(measure), F.lit(0)).alias("a")).select("a").scalar()
+    return spark.range(1).select(whole.alias("total"), parts.alias("assigned"), (whole - parts).alias("residual"))

@@ -62,3 +62,13 @@ def tag_counts(tags: Column, allowed: Sequence[str]) -> dict[str, Column]:
         return F.size(F.filter(tags, lambda x: x == F.lit(tag)))
 
     return {t: count_of(t) for t in allowed}
+
+
+def transpose_metrics(df: DataFrame, title: str = "title", value: str = "value") -> DataFrame:
+    """(title, value) rows to one row with a column per title, columns sorted by title.
+
+    The titles are read first (a small distinct list), then one conditional
+    aggregate builds the row.
+    """
+    titles = sorted(r[0] for r in df.select(title).where(F.col(title).isNotNull()).distinct().collect())
+    return df.agg(*[F.first(F.when(F.col(title) == t, F.col(value)), ignorenulls=True).alias(t) for t in titles])

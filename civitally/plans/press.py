@@ -444,7 +444,7 @@ _MINHASH_MASKS = [int.from_bytes(hashlib.sha256(f"minhash-{j}".encode()).digest(
                   for j in range(64)]
 
 
-def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int = 10, rows: int = 5,
+def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int = 6, rows: int = 4,
                             shingle: int = 4) -> DataFrame:
     """Clusters of articles whose headlines are near copies (Jaccard similarity of character shingles).
 
