@@ -467,6 +467,7 @@ def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int
         "headline_key", F.xxhash64("_s").alias("_h"))
     n = bands * rows
     sigs = hashed.groupBy("headline_key").agg(
+        F.collect_set("_h").alias("_set"),
         *[F.min(F.xxhash64("_h", F.lit(m))).alias(f"_m{j}") for j, m in enumerate(_MINHASH_MASKS[:n])]).checkpoint()
     band_hash = F.array(*[F.struct(F.lit(b).alias("band"),
                                    F.xxhash64(*[f"_m{j}" for j in range(b * rows, (b + 1) * rows)]).alias("bucket"))
@@ -480,11 +481,13 @@ def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int
     sig_a = sigs.select("headline_key", *[F.col(f"_m{j}").alias(f"_a{j}") for j in range(n)])
     sig_b = sigs.select(F.col("headline_key").alias("rep"), *[F.col(f"_m{j}").alias(f"_b{j}") for j in range(n)])
     agree = sum((F.when(F.col(f"_a{j}") == F.col(f"_b{j}"), 1).otherwise(0) for j in range(n)), F.lit(0)) / n
-    sh_a, sh_b = _shingles("headline_key", shingle), _shingles("rep", shingle)
-    jaccard = F.size(F.array_intersect(sh_a, sh_b)) / F.size(F.array_union(sh_a, sh_b))
-    # One expression, so the exact comparison cannot be pushed below the signature joins.
-    checked = F.when(agree >= similarity - 0.2, jaccard)
-    edges = cand.join(sig_a, "headline_key").join(sig_b, "rep").where(checked >= similarity).select(
+    likely = cand.join(sig_a, "headline_key").join(sig_b, "rep").where(agree >= similarity - 0.2) \
+        .select("headline_key", "rep").checkpoint()
+    # The checkpoint keeps the exact comparison (on the shingle-hash sets) after the signature filter.
+    sets_a = sigs.select("headline_key", F.col("_set").alias("_sa"))
+    sets_b = sigs.select(F.col("headline_key").alias("rep"), F.col("_set").alias("_sb"))
+    jaccard = F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))
+    edges = likely.join(sets_a, "headline_key").join(sets_b, "rep").where(jaccard >= similarity).select(
         F.col("headline_key").alias("src"), F.col("rep").alias("dst")).checkpoint()
     comp = connected_components(keys.select(F.col("headline_key").alias("id")), edges)
     with_cluster = keyed.join(comp.withColumnRenamed("id", "headline_key").withColumnRenamed("component", "cluster"),

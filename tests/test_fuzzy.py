@@ -151,3 +151,19 @@ def test_ward_label_matching_on_tables(spark, sf001):
             expected = (scored[0][1], -scored[0][0]) if scored and -scored[0][0] >= 90 else (None, None)
             actual = got[(*key, code)]
             assert actual[0] == expected[0] and (actual[1] is None or abs(actual[1] - expected[1]) < 1e-9), (key, code)
+
+
+def test_near_duplicate_headlines(spark):
+    from civitally.plans.press import near_duplicate_clusters
+
+    # Made-up headlines: case and space variants, a one-letter edit, and unrelated text.
+    base = "Riverside festival opens with record crowds at the new waterfront stage"
+    rows = [(1, "feed", "A", base), (2, "archive", "B", "  " + base.upper() + " "),
+            (3, "feed", "C", base.replace("record", "recod")), (4, "feed", "D", "Council approves budget for library repairs"),
+            (5, "feed", "E", None)]
+    df = spark.createDataFrame(rows, "article_id long, source string, outlet string, news_headline string") \
+        .withColumn("news_date", F.lit(None).cast("timestamp_ntz"))
+    got = {r["article_id"]: (r["cluster"], r["cluster_articles"]) for r in near_duplicate_clusters(df).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert got[1][0] == got[2][0] == got[3][0] and got[1][1] == 3
+    assert got[4] != got[1] and got[4][1] == 1
