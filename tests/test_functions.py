@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from civitally.functions import dates
-from civitally.functions.formatting import compact_label, number_label, percent_label
+from civitally.functions.formatting import animated_label, compact_label, number_label, percent_label
 from civitally.functions.fuzzy import label_score, match_form, sorted_form
 from civitally.functions.lists import list_items, parse_list_text
 from civitally.functions.numeric import plain_number
@@ -88,3 +88,9 @@ def test_number_labels(spark):
 
 def test_headline_key(spark):
     assert one_col(spark, ["  Big  NEWS\t", "", "   ", None], headline_key) == ["big news", None, None, None]
+
+
+def test_animated_labels(spark):
+    vals = [999, 1500, 15000, 2_500_000, 25_000_000, 3_000_000_000, 12_345_678_901, None]
+    assert one_col(spark, vals, animated_label, "long") == ["999", "1.5k", "15k", "2.5M", "25M", "3.0B", "12B", None]
+    assert one_col(spark, [1234, 1250], lambda c: animated_label(c, step=100), "long") == ["1.2k", "1.3k"]
