@@ -2,7 +2,7 @@
 
 import pytest
 
-from civitally.plans import activity, festival, grants, press
+from civitally.plans import activity, festival, grants, ingest, press
 from civitally.plans.reference_sql import reference_sql, reports_with_sql
 
 from compare import assert_same
@@ -41,13 +41,13 @@ RUNNERS = {
     "social_latest_levels": festival.run_social_latest_levels,
     "volunteer_weekly_series": festival.run_volunteer_weekly_series,
     "ticket_weekly_series": festival.run_ticket_weekly_series,
-    "event_returns_validation": festival.run_event_returns_validation,
+    "event_returns_validation": ingest.run_event_returns_validation,
     "ward_layout_cells": festival.run_ward_layout_cells,
     "ward_hex_map": festival.run_ward_hex_map,
     "grant_label_cleaning": grants.run_grant_label_cleaning,
-    "grant_sheet_validation": grants.run_grant_sheet_validation,
+    "grant_sheet_validation": ingest.run_grant_sheet_validation,
     "programme_period_series": grants.run_programme_period_series,
-    "grant_workbook_ingest": grants.run_grant_workbook_ingest,
+    "grant_workbook_ingest": ingest.run_grant_workbook_ingest,
     "school_engagement_counts": activity.run_school_engagement_counts,
     "school_first_engagement": activity.run_school_first_engagement,
     "school_list_explode": activity.run_school_list_explode,
