@@ -67,6 +67,7 @@ def layout_cells(layout: DataFrame) -> DataFrame:
 
 
 def ward_layout_cells(layout: DataFrame, wards: DataFrame) -> DataFrame:
+    """One row per layout cell as stored, flagged when its code is an official ward code."""
     codes = bounded_broadcast(wards.select(F.col("ward_code").alias("_code")).distinct())
     cells = layout_cells(layout)
     return cells.join(codes, cells["code"] == codes["_code"], "left").select(

@@ -226,6 +226,7 @@ def run_grant_theme_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theme_catalog(totals: DataFrame) -> DataFrame:
+    """Distinct cleaned themes per workbook and programme with row and distinct-metric counts."""
     return totals.where(F.col("theme").isNotNull()).groupBy("workbook", "programme", "theme").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("metric").alias("metrics"))
 
@@ -393,6 +394,7 @@ def run_landing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_labels(kpis: DataFrame) -> DataFrame:
+    """Landing figures printed with English thousands separators; money figures with a pound sign."""
     money = F.col("kpi").isin(*MONEY_KPIS)
     label = F.when(money, number_label("value", prefix="£")).otherwise(number_label("value"))
     return kpis.withColumn("label", label)

@@ -132,6 +132,7 @@ def run_sorted_media_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def press_monthly_by_medium(arts: DataFrame) -> DataFrame:
+    """Articles and articles with a headline per calendar month and repaired medium; empty months left out."""
     kept = repair_medium(in_window(arts)).where(F.col("medium").isNotNull())
     return kept.groupBy(month_start("news_date").alias("month"), "medium").agg(
         F.count(F.lit(1)).alias("articles"), F.count("news_headline").alias("headlines"))
