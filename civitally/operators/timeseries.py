@@ -66,8 +66,8 @@ def bursts(df: DataFrame, by: Sequence[str], ts: str, max_gap_seconds: int) -> D
     running count; one aggregate then gives start, end and size.
     """
     w = Window.partitionBy(*by).orderBy(ts)
-    gap = F.col(ts).cast("timestamp").cast("double") - F.lag(F.col(ts).cast("timestamp").cast("double")).over(w)
-    starts = df.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_seconds), 1).otherwise(0))
+    gap_us = F.timestamp_diff("MICROSECOND", F.lag(ts).over(w), F.col(ts))
+    starts = df.withColumn("_new", F.when(gap_us.isNull() | (gap_us > max_gap_seconds * 1_000_000), 1).otherwise(0))
     numbered = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*by, "_run").agg(
         F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("articles")

@@ -108,3 +108,15 @@ def test_csv_round_trip_and_layout(spark):
         json.dump(layout, fh, indent=2)
     cells = {r["code"]: r for r in scan_keyed_layout(spark, path, "hex").collect()}
     assert set(cells) == {"C1", "C2"} and cells["C1"]["n"] == "Oakfield" and cells["C2"]["label"] is None
+
+
+def test_bursts_gap_is_inclusive(spark):
+    t0 = dt.datetime(2023, 3, 26, 0, 30)
+    rows = [("o", t0), ("o", t0 + dt.timedelta(hours=2)), ("o", t0 + dt.timedelta(hours=4, microseconds=1)),
+            ("p", t0), ("o", None)]
+    df = spark.createDataFrame(rows, "outlet string, t timestamp_ntz").where(F.col("t").isNotNull())
+    got = sorted((r["outlet"], r["articles"]) for r in timeseries.bursts(df, ["outlet"], "t", 7200).collect())
+    assert got == [("o", 1), ("o", 2), ("p", 1)]
+    from civitally.plans.press import outlet_bursts
+    got2 = sorted((r["outlet"], r["articles"]) for r in outlet_bursts(df.withColumnRenamed("t", "news_date")).collect())
+    assert got2 == got
