@@ -163,7 +163,7 @@ def _probe_entries(form: str, threshold: int) -> str:
     return f"flatten(transform(sequence(greatest(1, {m} - {tau}), {m}), l -> {per_length}))"
 
 
-def close_form_pairs(forms: DataFrame, threshold: int = 90) -> DataFrame:
+def close_form_pairs(forms: DataFrame, threshold: int = 90, kind: str | None = None) -> DataFrame:
     """Pairs of distinct strings in ``forms(f)`` scoring at least ``threshold`` (score of the strings as given).
 
     Exact: if two strings are within the allowed edit distance tau, cutting
@@ -171,14 +171,20 @@ def close_form_pairs(forms: DataFrame, threshold: int = 90) -> DataFrame:
     in the longer string within tau positions of where it starts.  Candidate
     pairs are therefore found by an equi-join on (length, segment number,
     segment text) and then scored; no pair that can reach the threshold is
-    missed, and no all-pairs product is formed.
+    missed, and no all-pairs product is formed.  With ``kind``, strings are
+    only paired within the same value of that column (one join serves several
+    families of strings).
     """
-    f = forms.select(F.col("f")).where(F.length("f") > 0).distinct()
-    index = f.select(F.col("f").alias("s"), F.explode(F.expr(_index_entries("f", threshold))).alias("k"))
-    probe = f.select(F.col("f").alias("r"), F.explode(F.expr(_probe_entries("f", threshold))).alias("k"))
-    cand = index.join(probe, on="k").where(F.col("s") != F.col("r")).select(
-        F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b")).distinct()
-    return cand.where(pair_score("a", "b") >= threshold)
+    keys = [kind] if kind else []
+    f = forms.select(*keys, F.col("f")).where(F.length("f") > 0).distinct()
+    index = f.select(*keys, F.col("f").alias("s"), F.explode(F.expr(_index_entries("f", threshold))).alias("k"))
+    probe = f.select(*keys, F.col("f").alias("r"), F.explode(F.expr(_probe_entries("f", threshold))).alias("k"))
+    index = index.select(*keys, "s", "k.*")
+    probe = probe.select(*keys, "r", "k.*")
+    cand = index.join(probe, on=[*keys, "l", "i", "seg"]).where(F.col("s") != F.col("r")).select(
+        *keys, F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b"))
+    # A pair can meet on several segments (and from both sides at equal lengths); keep it once.
+    return cand.where(pair_score("a", "b") >= threshold).distinct()
 
 
 def similarity_clusters(labels: DataFrame, label: str = "label", threshold: int = 90) -> DataFrame:
@@ -195,8 +201,11 @@ def similarity_clusters(labels: DataFrame, label: str = "label", threshold: int
 
     nodes = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_")
     linked = nodes.where(F.col("l_len") > 0)
-    plain_pairs = close_form_pairs(linked.select(F.col("l_form").alias("f")), threshold)
-    sorted_pairs = close_form_pairs(linked.select(F.col("l_sorted").alias("f")), threshold)
+    both_kinds = linked.select(F.lit("plain").alias("kind"), F.col("l_form").alias("f")).unionByName(
+        linked.select(F.lit("sorted").alias("kind"), F.col("l_sorted").alias("f")))
+    pairs = close_form_pairs(both_kinds, threshold, kind="kind").checkpoint()
+    plain_pairs = pairs.where(F.col("kind") == "plain").select("a", "b")
+    sorted_pairs = pairs.where(F.col("kind") == "sorted").select("a", "b")
     groups = linked.groupBy("l_sorted").agg(F.min("l_form").alias("rep"))
     same_sorted = linked.join(groups, "l_sorted").select(F.col("l_form").alias("src"), F.col("rep").alias("dst"))
     rep_a, rep_b = groups.alias("ga"), groups.alias("gb")
