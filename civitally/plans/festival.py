@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.dates import week_ending
 from civitally.functions.numeric import sum0
-from civitally.operators.joins import bounded_broadcast
+from civitally.operators.joins import bounded_broadcast, layout_join
 from civitally.operators.timeseries import fill_periods, running_total
 from civitally.sources.tables import read_distinct, read_table
 
@@ -82,8 +82,7 @@ def ward_hex_map(layout: DataFrame, returns: DataFrame) -> DataFrame:
     """In-person attendance per ward attached to every layout cell, with a three-letter label."""
     per_ward = returns.where(F.col("ward_code").isNotNull()).groupBy("ward_code").agg(
         F.sum("in_person").alias("value"))
-    cells = layout_cells(layout)
-    j = cells.join(per_ward, cells["code"] == per_ward["ward_code"], "left")
+    j = layout_join(layout_cells(layout), per_ward, key="code", fact_key="ward_code")
     return j.select("layout", "code", "n", "label", "q", "r", "colour",
                     F.substring("n", 1, 3).alias("short_label"), F.col("value").cast("long").alias("value"))
 
