@@ -14,6 +14,7 @@ Shards are in document order.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,8 +32,8 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 15
 _BITS = np.ceil(np.log2(np.arange(1 << 16) + 1)).astype(np.uint8)
 BLOCK_SCHEMA = "shard int, block int, first long, n_ids long, doc_ids array<long>, offsets array<long>, words binary, escapes binary"
-KNOWN_PIECES = 3_000_000  # pieces of text whose ids a worker remembers
-BLOCK_BYTES = 4_000_000  # text in one block; a longer text has a block to itself
+KNOWN_PIECES = 1_000_000  # pieces of text whose ids a worker remembers
+BLOCK_BYTES = 1_000_000  # text in one block; a longer text has a block to itself
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +99,7 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -202,17 +204,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.select("id", "text").mapInArrow(_encode(tokenizer, end_id), BLOCK_SCHEMA).write.parquet(path)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids = unpack(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["escapes"], np.uint64)).astype("<u4")
-            at, n = np.array(row["offsets"]), len(row["doc_ids"])
-            data = memoryview(ids.tobytes())
-            texts = [data[4 * a : 4 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(np.full(n, row["shard"], np.int32)), pa.array(row["first"] + at[:-1]),
-                 pa.array(np.diff(at)), pa.array([zlib.crc32(x) for x in texts], pa.int64()), pa.array(texts, pa.binary())],
-                ["doc_id", "shard", "at", "n_tokens", "ids_crc32", "ids"])
+def _decoder(with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids = unpack(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["escapes"], np.uint64)).astype("<u4")
+                at, n = np.array(row["offsets"]), len(row["doc_ids"])
+                data = memoryview(ids.tobytes())
+                texts = [data[4 * a : 4 * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+                columns = {
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "shard": pa.array(np.full(n, row["shard"], np.int32)),
+                    "at": pa.array(row["first"] + at[:-1]), "n_tokens": pa.array(np.diff(at)), "ids_crc32": pa.array([zlib.crc32(x) for x in texts], pa.int64())}
+                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(texts, pa.binary())} if with_ids else {}))
+
+    return decode
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
@@ -225,11 +231,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))  # one row per file
     before = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     fields = "doc_id long, shard int, at long, n_tokens long, ids_crc32 long"
-    decoded = blocks.mapInArrow(_decode if with_ids else _checked, fields + (", ids binary" if with_ids else ""))
+    decoded = blocks.mapInArrow(_decoder(with_ids), fields + (", ids binary" if with_ids else ""))
     return decoded.join(before, "shard").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
-
-def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _decode(batches):
-        yield batch.select(["doc_id", "shard", "at", "n_tokens", "ids_crc32"])
