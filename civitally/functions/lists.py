@@ -7,26 +7,36 @@ from pyspark.sql import functions as F
 
 from civitally.functions.text import col_of
 
-_LIST_SHAPE = r"^\s*\[.*\]\s*$"
-# Python's None as a list item, between '[' or ',' and ',' or ']'.
-_NONE_ITEM = r"([\[,]\s*)None(?=\s*[,\]])"
+# One item of the list: single-quoted, double-quoted, or Python's None.
+_ITEM = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|None"""
+_LIST_SHAPE = rf"(?s)\A\s*\[\s*(?:(?:{_ITEM})\s*(?:,\s*|(?=\])))*+\]\s*\z"
+# An even number of backslashes: what follows is not escaped by them.
+_PLAIN = r"(?<!\\)((?:\\\\)*+)"
+
+
+def _json_string(item: Column) -> Column:
+    """A quoted Python string as a JSON string; None as null."""
+    text = item.substr(F.lit(2), F.length(item) - 2)
+    text = F.regexp_replace(text, _PLAIN + r"\\'", "$1'")
+    text = F.regexp_replace(text, _PLAIN + r"\\x([0-9a-f]{2})", r"$1\\u00$2")
+    text = F.regexp_replace(text, _PLAIN + '"', r'$1\\"')
+    return F.when(item == "None", F.lit("null")).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def parse_list_text(c) -> Column:
     """Python list literal of quoted strings and None -> array<string>.
 
-    Items keep their text exactly; None items become null elements; '[]' gives
-    an empty array; null stays null; any other text (a bare name, or a list
-    that does not parse) becomes a one-element array holding the text as it is.
-    Spark's JSON reader accepts single-quoted strings, so after turning None
-    into null the literal is valid input for ``from_json``.
+    Items keep their text exactly, whatever stands inside the quotes; None items
+    become null elements; '[]' gives an empty array; null stays null; any other
+    text (a bare name, or a list that does not parse) becomes a one-element
+    array holding the text as it is.
     """
     c = col_of(c)
-    as_json = F.regexp_replace(c, _NONE_ITEM, "$1null")
-    parsed = F.from_json(as_json, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    items = F.transform(F.regexp_extract_all(c, F.lit(_ITEM), F.lit(0)), _json_string)
+    parsed = F.from_json(F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
-        .when(c.rlike(_LIST_SHAPE) & parsed.isNotNull(), parsed)
+        .when(c.rlike(_LIST_SHAPE), F.coalesce(parsed, F.array(c)))
         .otherwise(F.array(c))
     )
 

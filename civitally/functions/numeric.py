@@ -9,7 +9,7 @@ from civitally.functions.text import col_of
 
 # A plain signed decimal number: digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  'NaN', '1,200', '£300' and '1d' fail.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trimmed(c) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
-from civitally.operators.joins import bounded_broadcast
 from civitally.session import checkpoint_root
 
 # Length band of the first step of nearest-label search.  A label whose best
@@ -55,7 +54,7 @@ def scored_pairs(
     """
     right_band = right.where(F.col("r_len") > 0).withColumn("_len", F.explode(_partner_lengths("r_len", threshold)))
     pairs = left.where(F.col("l_len") > 0).join(
-        bounded_broadcast(right_band), left["l_len"] == right_band["_len"], "inner"
+        right_band, left["l_len"] == right_band["_len"], "inner"
     ).drop("_len")
     pairs = pairs.withColumn("score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
     return pairs if keep_below else pairs.where(F.col("score") >= threshold)
@@ -116,7 +115,7 @@ def nearest_reference(
     max_len = right.agg(F.max("r_len")).scalar()
     rest = remaining.withColumn("_len", F.explode(F.sequence(F.lit(0), F.coalesce(max_len, F.lit(0)))))
     right_any = right.withColumnRenamed("r_len", "_len")
-    last = rest.join(bounded_broadcast(right_any), on="_len", how="inner").withColumn(
+    last = rest.join(right_any, on="_len", how="inner").withColumn(
         "score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
     out = settled.unionByName(_best_by(last, [label], ref_label, carry))
     return out.select(label, *carry, "score")

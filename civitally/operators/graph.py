@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 
 from civitally.session import checkpoint_root
 
-MAX_ROUNDS = 100
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` (undirected) -> ``(id, component)``; component = smallest id."""
     checkpoint_root(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     ids = vertices.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
     comp = ids.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(comp, both["src"] == comp["id"]).groupBy(F.col("dst").alias("id")).agg(
             F.min("component").alias("_offer"))
         step = comp.join(offers, "id", "left").select(
@@ -39,4 +37,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         comp = jumped.select("id", "component")
         if jumped.where("_moved").limit(1).count() == 0:
             return comp
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

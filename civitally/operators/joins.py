@@ -1,4 +1,4 @@
-"""Joins: dimension lookups, spines, side-by-side totals and applied/funded pairing."""
+"""Joins: applied/funded pairing and map layouts."""
 
 from __future__ import annotations
 
@@ -7,53 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are sent whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    Larger dimensions are left to the planner, which shuffles both sides (or
-    broadcasts at run time under adaptive execution when the data turns out small).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """Left equi-join of facts to a dimension; unmatched facts keep null attributes.
-
-    Null keys never match (SQL semantics).
-    """
-    return facts.join(bounded_broadcast(dim), on=on, how=how)
-
-
-def spine_join(spine: DataFrame, facts: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Keep every member of the spine, attaching facts where present."""
-    return spine.join(facts, on=on, how="left")
-
-
-def align_totals(
-    template: DataFrame,
-    totals: DataFrame,
-    keys: Sequence[str],
-    source_col: str,
-    sources: Sequence[str],
-    value_col: str = "total",
-    prefix: str = "total_",
-) -> DataFrame:
-    """Side-by-side totals: one ``<prefix><source>`` column per source on a template of keys.
-
-    One conditional aggregate replaces a join per source; keys outside the
-    template are dropped, missing values stay null (callers fill them).
-    """
-    wide = totals.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col(source_col) == s, F.col(value_col))).alias(f"{prefix}{s}") for s in sources]
-    )
-    return template.join(wide, on=list(keys), how="left")
-
-
 def pair_outer(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,15 +50,6 @@ def pair_matched(
     )
 
 
-def align_aggregates(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Line up separately grouped series on shared keys; gaps are 0."""
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f, allowMissingColumns=True)
-    measures = [c for c in union.columns if c not in keys]
-    return union.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
-
-
 def layout_join(layout_cells: DataFrame, facts: DataFrame, key: str = "code", fact_key: str = "ward_code") -> DataFrame:
     """Attach a measure to map cells by area code; codes without a cell do not appear."""
     return layout_cells.join(facts.withColumnRenamed(fact_key, key), on=key, how="left")

@@ -18,7 +18,6 @@ from civitally.functions.lists import list_items, parse_list_text
 from civitally.functions.numeric import nan_to_null, sum0
 from civitally.operators.aggregate import coverage_pct
 from civitally.operators.fuzzy import nearest_reference
-from civitally.operators.joins import bounded_broadcast
 from civitally.operators.reshape import explode_list
 from civitally.operators.timeseries import fill_periods, resample_weekly, running_total
 from civitally.sources.tables import read_distinct, read_table
@@ -118,7 +117,7 @@ def school_engagement_counts(activity: DataFrame, schools: DataFrame) -> DataFra
     """Engagements per school name, with the register's ward (a name held by two schools gives two rows)."""
     names = activity.select(F.explode(list_items("schools")).alias("school_name"))
     counts = names.groupBy("school_name").agg(F.count(F.lit(1)).alias("count_of_engagements"))
-    register = bounded_broadcast(schools.select("school_name", "ward_name", "ward_code"))
+    register = schools.select("school_name", "ward_name", "ward_code")
     return counts.join(register, on="school_name", how="left").select(
         "school_name", "count_of_engagements", "ward_name", "ward_code")
 

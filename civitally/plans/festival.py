@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.dates import week_ending
 from civitally.functions.numeric import sum0
-from civitally.operators.joins import bounded_broadcast, layout_join
+from civitally.operators.joins import layout_join
 from civitally.operators.timeseries import fill_periods, running_total
 from civitally.sources.tables import read_distinct, read_table
 
@@ -45,7 +45,7 @@ def run_event_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_returns_validation(returns: DataFrame, wards: DataFrame) -> DataFrame:
     """Each distinct return with ``accepted`` and the first failing reason."""
-    codes = bounded_broadcast(wards.select(F.col("ward_code").alias("_code")).distinct())
+    codes = wards.select(F.col("ward_code").alias("_code")).distinct()
     j = returns.join(codes, returns["ward_code"] == codes["_code"], "left")
     reason = (
         F.when(F.col("ward_code").isNull(), "null_ward")
@@ -68,7 +68,7 @@ def layout_cells(layout: DataFrame) -> DataFrame:
 
 def ward_layout_cells(layout: DataFrame, wards: DataFrame) -> DataFrame:
     """One row per layout cell as stored, flagged when its code is an official ward code."""
-    codes = bounded_broadcast(wards.select(F.col("ward_code").alias("_code")).distinct())
+    codes = wards.select(F.col("ward_code").alias("_code")).distinct()
     cells = layout_cells(layout)
     return cells.join(codes, cells["code"] == codes["_code"], "left").select(
         "layout", "code", "n", "label", "q", "r", "colour", F.col("_code").isNotNull().alias("in_wards"))

@@ -16,7 +16,7 @@ from civitally.functions.numeric import is_plain_number, plain_number
 from civitally.functions.text import programme_key, rstrip_ws, sanitize_header, stage_labels, theme_slug
 from civitally.operators.aggregate import row_total
 from civitally.operators.fuzzy import best_labels_per_reference
-from civitally.operators.joins import bounded_broadcast, pair_matched, pair_outer
+from civitally.operators.joins import pair_matched, pair_outer
 from civitally.sources.schemas import PERIOD_COLUMNS
 from civitally.sources.tables import read_table
 
@@ -239,7 +239,8 @@ def metric_pivot_wide(totals: DataFrame) -> DataFrame:
     """Wide theme tables: a column per metric (sanitised name) and ``row_total``.
 
     Metric names are found first (one small aggregate to the driver); names
-    that collide once case is ignored get a numbered suffix.
+    that collide once case is ignored get a numbered suffix, and metrics whose
+    sanitised names are equal are added up.
     """
     table = theme_tables(totals)
     metrics = [r[0] for r in table.select("metric").where(F.col("metric").isNotNull()).distinct()
@@ -251,7 +252,7 @@ def metric_pivot_wide(totals: DataFrame) -> DataFrame:
         seen[m.lower()] = n
         aliases.append(m if n == 1 else f"{m}__{n}")
     return table.groupBy("workbook", "programme", "theme", "theme_slug").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(a) for m, a in zip(metrics, aliases)],
+        *[F.sum(F.when(F.col("metric") == m, F.col("value"))).alias(a) for m, a in zip(metrics, aliases)],
         F.max("row_total").alias("row_total"))
 
 

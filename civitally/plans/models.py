@@ -36,14 +36,13 @@ def _features(df: DataFrame) -> DataFrame:
     })
 
 
-def _pipeline(label_col: str) -> Pipeline:
+def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 12),
         StringIndexer(inputCol="outlet", outputCol="_outlet_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_outlet_idx"], outputCols=["_outlet_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_tf", "_outlet_vec", "_reach", "_uv"], outputCol="_features"),
-        StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                            probabilityCol="_prob", maxIter=30, regParam=0.01, elasticNetParam=0.0),
     ])
@@ -57,11 +56,14 @@ def train_and_fill(known: DataFrame, unknown: DataFrame, label_col: str, out_col
     """
     checkpoint_root(known.sparkSession)
     known = _features(known).select("outlet", "_text", "_reach", "_uv", label_col).checkpoint()
+    # indexed before the split, so a class with a single row cannot be unknown to either part
+    classes = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc").fit(known)
+    known = classes.transform(known)
     train, held = known.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
-    model = _pipeline(label_col).fit(train)
+    model = _pipeline().fit(train)
     accuracy = MulticlassClassificationEvaluator(labelCol="_label", predictionCol="_pred", metricName="accuracy") \
         .evaluate(model.transform(held))
-    labels = model.stages[-2].labels
+    labels = classes.labels
     scored = model.transform(_features(unknown))
     to_text = IndexToString(inputCol="_pred", outputCol=out_col, labels=labels)
     out = to_text.transform(scored)

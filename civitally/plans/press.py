@@ -8,7 +8,6 @@ publication date unless they say otherwise.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -439,23 +438,15 @@ def _shingles(text: str, k: int):
     return F.array_distinct(F.transform(starts, lambda i: F.substring(t, i, k)))
 
 
-# Seeds of the MinHash functions: function j hashes a shingle's 64-bit hash
-# together with seed j.
-_MINHASH_MASKS = [int.from_bytes(hashlib.sha256(f"minhash-{j}".encode()).digest()[:8], "big", signed=True)
-                  for j in range(64)]
-
-
-def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int = 6, rows: int = 4,
-                            shingle: int = 4) -> DataFrame:
+def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, shingle: int = 4) -> DataFrame:
     """Clusters of articles whose headlines are near copies (Jaccard similarity of character shingles).
 
     Work is on distinct headline keys, so a headline syndicated to many
-    articles is one node.  Shingles are exploded and hashed once, and the
-    MinHash signature (one seeded re-hash per function) is a single grouped
-    aggregate of minima.  Signatures are cut into bands; keys
-    sharing a band bucket are linked to the bucket's smallest key when their
-    exact Jaccard similarity reaches ``similarity`` (a star per bucket, never
-    all pairs).  Connected components of the links form the clusters.
+    articles is one node.  Each key lists its shingles from the rarest to the
+    most common.  Two keys that reach ``similarity`` must share one of the first
+    ``n - similarity * n + 1`` of their ``n`` shingles, so only those are joined;
+    every candidate is then compared on its full sets.  Connected components of
+    the links form the clusters.
     """
     from civitally.operators.graph import connected_components
 
@@ -465,28 +456,18 @@ def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int
         .checkpoint()
     keys = keyed.select("headline_key").distinct()
     hashed = keys.select("headline_key", F.explode(_shingles("headline_key", shingle)).alias("_s")).select(
-        "headline_key", F.xxhash64("_s").alias("_h"))
-    n = bands * rows
-    sigs = hashed.groupBy("headline_key").agg(
-        F.collect_set("_h").alias("_set"),
-        *[F.min(F.xxhash64("_h", F.lit(m))).alias(f"_m{j}") for j, m in enumerate(_MINHASH_MASKS[:n])]).checkpoint()
-    band_hash = F.array(*[F.struct(F.lit(b).alias("band"),
-                                   F.xxhash64(*[f"_m{j}" for j in range(b * rows, (b + 1) * rows)]).alias("bucket"))
-                          for b in range(bands)])
-    buckets = sigs.select("headline_key", F.explode(band_hash).alias("_b"))
-    reps = buckets.groupBy("_b").agg(F.min("headline_key").alias("rep"))
-    cand = buckets.join(reps, "_b").where(F.col("headline_key") != F.col("rep")).select("headline_key", "rep") \
-        .distinct()
-    # Signature agreement estimates the Jaccard similarity cheaply; only
-    # pairs near the threshold get the exact shingle comparison.
-    sig_a = sigs.select("headline_key", *[F.col(f"_m{j}").alias(f"_a{j}") for j in range(n)])
-    sig_b = sigs.select(F.col("headline_key").alias("rep"), *[F.col(f"_m{j}").alias(f"_b{j}") for j in range(n)])
-    agree = sum((F.when(F.col(f"_a{j}") == F.col(f"_b{j}"), 1).otherwise(0) for j in range(n)), F.lit(0)) / n
-    likely = cand.join(sig_a, "headline_key").join(sig_b, "rep").where(agree >= similarity - 0.2) \
-        .select("headline_key", "rep").checkpoint()
-    # The checkpoint keeps the exact comparison (on the shingle-hash sets) after the signature filter.
-    sets_a = sigs.select("headline_key", F.col("_set").alias("_sa"))
-    sets_b = sigs.select(F.col("headline_key").alias("rep"), F.col("_set").alias("_sb"))
+        "headline_key", F.xxhash64("_s").alias("_h")).distinct()
+    ranked = hashed.join(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")), "_h")
+    sets = ranked.groupBy("headline_key").agg(F.sort_array(F.collect_list(F.struct("_n", "_h")))["_h"].alias("_set")).checkpoint()
+    size = F.size("_set")
+    first = F.slice("_set", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+    listed = sets.select("headline_key", size.alias("_size"), F.explode(first).alias("_h"))
+    other = listed.select(F.col("headline_key").alias("rep"), F.col("_size").alias("_rep_size"), "_h")
+    likely = listed.join(other, "_h").where(
+        (F.col("rep") < F.col("headline_key")) & (F.least("_size", "_rep_size") >= F.greatest("_size", "_rep_size") * similarity - 1e-9)) \
+        .select("headline_key", "rep").distinct()
+    sets_a = sets.select("headline_key", F.col("_set").alias("_sa"))
+    sets_b = sets.select(F.col("headline_key").alias("rep"), F.col("_set").alias("_sb"))
     jaccard = F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))
     edges = likely.join(sets_a, "headline_key").join(sets_b, "rep").where(jaccard >= similarity).select(
         F.col("headline_key").alias("src"), F.col("rep").alias("dst")).checkpoint()

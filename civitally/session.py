@@ -3,8 +3,8 @@
 Jobs that cut lineage, keep streaming state or write intermediate tables use
 the shared folder named by the session's checkpoint setting
 (``spark.checkpoint.dir``, or the context's checkpoint directory).  Only when
-neither is set (a local run or a test) is a fresh local folder created and
-registered, so a cluster job never falls back to a machine-local path.
+neither is set in a local run or a test is a fresh local folder created and
+registered; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():

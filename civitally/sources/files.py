@@ -15,7 +15,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: Sequen
              sep: str = ",", date_format: str | None = None) -> DataFrame:
     """Headered delimited files with quoted fields, read with a declared schema (never inferred)."""
     reader = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"') \
-        .option("mode", "PERMISSIVE")
+        .option("multiLine", True).option("mode", "PERMISSIVE")
     if date_format:
         reader = reader.option("dateFormat", date_format)
     df = reader.csv(path)
@@ -33,7 +33,8 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     if partition_by:
         # One task per group writes its folder, so each group is one file, not one file per task.
         df = df.repartition(*[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

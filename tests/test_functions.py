@@ -94,3 +94,10 @@ def test_animated_labels(spark):
     vals = [999, 1500, 15000, 2_500_000, 25_000_000, 3_000_000_000, 12_345_678_901, None]
     assert one_col(spark, vals, animated_label, "long") == ["999", "1.5k", "15k", "2.5M", "25M", "3.0B", "12B", None]
     assert one_col(spark, [1234, 1250], lambda c: animated_label(c, step=100), "long") == ["1.2k", "1.3k"]
+
+
+def test_list_text_keeps_quoted_text(spark):
+    items = ["Foo, None, Bar", "a\xa0b", 'say "hi"', "it's", "back\\slash", None, "", "[x]", "é'\""]
+    text = [repr(items), "[]", "['a',]", "['a' 'b']", "St Anne's", None, "[None]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "i int, t string").select("i", parse_list_text("t").alias("a")).orderBy("i").collect()
+    assert [r.a for r in rows] == [items, [], ["a"], ["['a' 'b']"], ["St Anne's"], None, [None]]
