@@ -16,36 +16,6 @@ def row_total(cols: Sequence[Column | str]) -> Column:
     return out
 
 
-def headline_stats(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Whole-table figures in one row (one aggregate, partial sums on every task)."""
-    return df.agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
-def missing_key_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
-    """Count and sum of the rows whose key is null."""
-    return df.agg(
-        F.count_if(F.col(key).isNull()).alias("missing_rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col(measure))), F.lit(0)).alias("missing_total"),
-    )
-
-
-def group_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Grouped sums and non-null counts; rows with a null key are dropped."""
-    aggs = []
-    for m in measures:
-        aggs += [F.coalesce(F.sum(m), F.lit(0)).alias(f"sum_{m}"), F.count(m).alias(f"count_{m}")]
-    return df.dropna(subset=list(keys)).groupBy(*keys).agg(*aggs)
-
-
-def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Frequency of each non-null value."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def coverage_pct(part, whole) -> Column:
     """Share of a population reached, as a truncated integer percentage; null for a zero population.
 

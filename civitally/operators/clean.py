@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from civitally.functions.numeric import plain_number
 
 
-def project_rename(df: DataFrame, keep: Sequence[str] | None = None, names: Mapping[str, str] | None = None,
-                   prefix: str | None = None) -> DataFrame:
-    """Select columns by name (absent names ignored) or prefix, then rename."""
-    cols = [c for c in df.columns if (keep is None or c in keep) and (prefix is None or c.startswith(prefix))]
-    out = df.select(*cols)
-    return out.withColumnsRenamed(dict(names)) if names else out
-
-
 def non_null_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Non-null cells per column (per group), in one aggregate."""
     return df.groupBy(*by).agg(*[F.count(c).alias(c) for c in cols])
@@ -38,24 +30,6 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: plain_number(c) for c in cols})
 
 
-def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.fillna(dict(values))
-
-
-def filter_members(df: DataFrame, col: str, values: Sequence[object], negate: bool = False) -> DataFrame:
-    cond = F.col(col).isin(*values)
-    return df.where(~cond if negate else cond)
-
-
-def filter_pattern(df: DataFrame, col: str, regex: str) -> DataFrame:
-    return df.where(F.col(col).rlike(regex))
-
-
-def filter_date_range(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
-    """Both ends inclusive; null dates drop.  Pushed into the parquet scan."""
-    return df.where(F.col(col).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
-
-
 def filter_all_nonzero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep a row only when every listed measure is non-zero."""
     cond = F.lit(True)

@@ -18,16 +18,6 @@ def melt_metrics(df: DataFrame, ids: Sequence[str], values: Sequence[str] | None
     return renamed.unpivot(list(ids), [titles.get(c, c) for c in values], name_col, value_col)
 
 
-def pivot_sum(df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], measure: Column | str,
-              fill=0) -> DataFrame:
-    """Long to wide with explicit pivot values (no extra job to discover them); absent cells filled."""
-    m = F.col(measure) if isinstance(measure, str) else measure
-    out = df.groupBy(*keys).agg(*[F.sum(F.when(F.col(column) == v, m)).alias(v) for v in values])
-    if fill is not None:
-        out = out.fillna(fill, subset=list(values))
-    return out
-
-
 def crosstab_counts(df: DataFrame, row: str, column: str, values: Sequence[str], total: str = "Total") -> DataFrame:
     """Count matrix with zero fill and a row total."""
     out = df.groupBy(row).agg(*[F.count_if(F.col(column) == v).alias(v) for v in values])

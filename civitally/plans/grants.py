@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from civitally.functions.formatting import number_label
 from civitally.functions.numeric import is_plain_number, plain_number
-from civitally.functions.text import programme_key, rstrip_ws, sanitize_header, stage_labels, theme_slug
+from civitally.functions.text import diversity_slug, programme_key, rstrip_ws, sanitize_header, stage_labels, theme_slug
 from civitally.operators.aggregate import row_total
 from civitally.operators.fuzzy import best_labels_per_reference
 from civitally.operators.joins import pair_matched, pair_outer
+from civitally.session import job_folder
+from civitally.sources.files import write_csv
 from civitally.sources.schemas import PERIOD_COLUMNS
 from civitally.sources.tables import read_table
 
@@ -76,10 +78,55 @@ def run_grant_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_totals(read_table(spark, data_dir, "grant_sheets"))
 
 
+def workbook_returns(sheets: DataFrame) -> DataFrame:
+    """Rows of the funding programmes' sheets with every period as a number, and their total."""
+    periods = [plain_number(c).alias(c) for c in PERIOD_COLUMNS]
+    rows = cleaned_rows(sheets).where(F.col("programme").isin(*PROGRAMMES))
+    return rows.select("workbook", "programme", "row_num", "theme", "metric", *periods,
+                       row_total([plain_number(c) for c in PERIOD_COLUMNS]).alias("total"))
+
+
+def fund_of(workbook: str) -> Column:
+    """The part of a workbook's name from 'fund' on, or the whole name."""
+    name = F.regexp_extract(workbook, "(?s)fund.*", 0)
+    return F.when(name != "", name).otherwise(F.col(workbook))
+
+
+def _figures(totals: DataFrame, wards: DataFrame) -> DataFrame:
+    """Figures by fund, programme, theme and label; ward figures are labelled by ward code, however the ward is spelt."""
+    by_ward = ward_tables(totals, wards).select(
+        "workbook", "programme", F.col("metric").alias("theme"), F.col("ward_code").alias("label"), F.col("value").cast("double"))
+    others = totals.where(F.col("theme").isNotNull() & F.col("metric").isNotNull() & ~F.col("theme").isin(*WARD_THEMES)).select(
+        "workbook", "programme", "theme", F.col("metric").alias("label"), F.col("total").alias("value"))
+    return by_ward.unionByName(others).select(fund_of("workbook").alias("fund"), "programme", "theme", "label", "value")
+
+
+def round_comparison(previous: DataFrame, current: DataFrame, wards: DataFrame) -> DataFrame:
+    """Each fund's figures in two rounds of returns: the change, and what is new, gone or kept.
+
+    Both rounds are row totals as ``metric_totals`` gives them.  A side without
+    any row for a label is null, which a sum of 0 is not.
+    """
+    both = _figures(previous, wards).withColumn("_now", F.lit(False)).unionByName(
+        _figures(current, wards).withColumn("_now", F.lit(True)))
+    sums = both.groupBy("fund", "programme", "theme", "label").agg(
+        F.sum(F.when(~F.col("_now"), F.col("value"))).alias("previous"), F.sum(F.when(F.col("_now"), F.col("value"))).alias("current"))
+    status = F.when(F.col("previous").isNull(), "new").when(F.col("current").isNull(), "gone").otherwise("kept")
+    return sums.withColumns({"change": F.col("current") - F.col("previous"), "status": status})
+
+
 def with_strand(totals: DataFrame) -> DataFrame:
     return totals.withColumn("strand", strand_of(F.col("programme")))
 
 
+def _written(report: DataFrame, job: str, keys: list[str]) -> DataFrame:
+    """Write a report as CSV, one folder per value of ``keys``, and return its rows."""
+    folder = job_folder(report.sparkSession, job)
+    report = report.checkpoint()  # computed once, for the files and for the caller
+    write_csv(report, folder, keys)
+    return report
+
+
 # --------------------------------------------------------------------------- keys and labels
 
 def programme_keys(sheets: DataFrame) -> DataFrame:
@@ -222,7 +269,8 @@ def theme_tables(totals: DataFrame) -> DataFrame:
 
 
 def run_grant_theme_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return theme_tables(metric_totals(read_table(spark, data_dir, "grant_sheets")))
+    return _written(theme_tables(metric_totals(read_table(spark, data_dir, "grant_sheets"))), "theme-tables",
+                    ["workbook", "programme", "theme_slug"])
 
 
 def theme_catalog(totals: DataFrame) -> DataFrame:
@@ -299,7 +347,9 @@ def ward_tables(totals: DataFrame, wards: DataFrame, threshold: float = 90.0) ->
 
 
 def run_grant_ward_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ward_tables(metric_totals(read_table(spark, data_dir, "grant_sheets")), read_table(spark, data_dir, "wards"))
+    tables = ward_tables(metric_totals(read_table(spark, data_dir, "grant_sheets")), read_table(spark, data_dir, "wards"))
+    return _written(tables.withColumn("theme_slug", theme_slug("metric")), "ward-tables",
+                    ["workbook", "programme", "theme_slug"]).drop("theme_slug")
 
 
 # --------------------------------------------------------------------------- strands
@@ -324,7 +374,8 @@ def strand_summary(totals: DataFrame) -> DataFrame:
 
 
 def run_grant_strand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strand_summary(metric_totals(read_table(spark, data_dir, "grant_sheets")))
+    return _written(strand_summary(metric_totals(read_table(spark, data_dir, "grant_sheets"))), "strand-summaries",
+                    ["workbook", "strand"])
 
 
 def staged_rows(totals: DataFrame) -> DataFrame:
@@ -344,7 +395,9 @@ def diversity_report(totals: DataFrame) -> DataFrame:
 
 
 def run_grant_diversity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diversity_report(metric_totals(read_table(spark, data_dir, "grant_sheets")))
+    report = diversity_report(metric_totals(read_table(spark, data_dir, "grant_sheets")))
+    return _written(report.withColumn("theme_slug", diversity_slug("theme")), "diversity",
+                    ["workbook", "strand", "theme_slug"]).drop("theme_slug")
 
 
 def applied_funded_by_programme(totals: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.text import diversity_slug, theme_slug
@@ -101,9 +101,9 @@ def festival_publish(spark: SparkSession, input_dir: str, output_dir: str, as_of
     rows = []
     for name, df in festival_reports(spark, input_dir, as_of).items():
         path = os.path.join(output_dir, name)
-        write_csv(df, path)
-        written = spark.read.option("header", True).csv(path).count()
-        rows.append((name, written))
+        seen = Observation()
+        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        rows.append((name, seen.get["rows"]))
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 

@@ -34,7 +34,24 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """Plain or partly formatted text, without the reading aids that may stand beside it."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS))
+
+
+def _letters(place: int) -> str:
+    """Column letters of the ``place``-th column, from 1."""
+    out = ""
+    while place:
+        place, rest = divmod(place - 1, 26)
+        out = chr(65 + rest) + out
+    return out
+
+
+def _place(letters: str) -> int:
+    out = 0
+    for letter in letters:
+        out = 26 * out + ord(letter) - 64
+    return out
 
 
 def workbook_cells(name: str, content: bytes) -> list[tuple]:
@@ -57,11 +74,13 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
             if not part or part not in names:
                 continue
             root = ET.fromstring(z.read(part))
+            row_num = 0
             for row in root.iter(f"{{{_NS['m']}}}row"):
+                row_num = int(row.get("r") or row_num + 1)  # rows and cells without a reference follow the one before
+                column = 0
                 for c in row.findall("m:c", _NS):
                     ref = _CELL_REF.fullmatch(c.get("r", ""))
-                    if not ref:
-                        continue
+                    column = _place(ref.group(1)) if ref else column + 1
                     kind, v = c.get("t"), c.find("m:v", _NS)
                     if kind == "s" and v is not None:
                         value = shared[int(v.text)]
@@ -72,8 +91,8 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
                         value = "TRUE" if v.text == "1" else "FALSE"
                     else:
                         value = v.text if v is not None else None
-                    if value is not None:
-                        out.append((name, sheet.get("name"), int(ref.group(2)), ref.group(1), value))
+                    if value:
+                        out.append((name, sheet.get("name"), row_num, _letters(column), value))
     return out
 
 
