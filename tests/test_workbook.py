@@ -27,10 +27,11 @@ SHEET1 = """<?xml version="1.0" encoding="UTF-8"?>
 <row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2" t="s"><v>5</v></c><c r="C2"><v>13</v></c><c r="D2" t="s"><v>6</v></c></row>
 <row r="4"><c r="A4" t="inlineStr"><is><t>FUNDING</t></is></c><c r="B4" t="str"><f>X</f><v>Total</v></c><c r="D4"><v>2.5</v></c></row>
 </sheetData></worksheet>"""
+# Without references, rows and cells stand in order.
 SHEET2 = """<?xml version="1.0" encoding="UTF-8"?>
 <worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
-<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>
-<row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2" t="s"><v>5</v></c><c r="C2"><v>1</v></c></row>
+<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c></row>
+<row><c t="s"><v>4</v></c><c t="s"><v>5</v></c><c><v>1</v></c></row>
 </sheetData></worksheet>"""
 
 
@@ -54,3 +55,16 @@ def test_cells_and_rows(spark):
     totals = {(r["programme"], r["row_num"]): r["total"] for r in
               grants.metric_totals(read_grant_workbooks(spark, folder)).collect()}
     assert totals == {("spark", 2): 13.0, ("spark", 4): 2.5, ("kindle", 2): 1.0}
+
+
+def test_round_comparison(spark):
+    wards = spark.createDataFrame([("W1", "Mill and Bridge")], "ward_code string, ward_name string")
+    schema = "workbook string, programme string, row_num long, theme string, metric string, total double"
+    before = [("a_fund1.xlsx", "spark", 2, "FUNDING", "Total", 5.0), ("a_fund1.xlsx", "spark", 3, "FUNDING", "total", 0.0),
+              ("a_fund1.xlsx", "spark", 4, "WARDS - FUNDED", "mill & bridge", 2.0)]
+    now = [("b_fund1.xlsx", "spark", 9, "FUNDING", "Total", 7.0), ("b_fund1.xlsx", "spark", 4, "WARDS - FUNDED", "Mill and Bridge", 3.0),
+           ("b_fund1.xlsx", "spark", 5, "REACH", "Audience", 1.0), ("b_fund1.xlsx", "spark", 6, None, "Audience", 1.0)]
+    rows = grants.round_comparison(spark.createDataFrame(before, schema), spark.createDataFrame(now, schema), wards).collect()
+    assert {(r.fund, r.theme, r.label): (r.previous, r.current, r.change, r.status) for r in rows} == {
+        ("fund1.xlsx", "FUNDING", "Total"): (5.0, 7.0, 2.0, "kept"), ("fund1.xlsx", "FUNDING", "total"): (0.0, None, None, "gone"),
+        ("fund1.xlsx", "WARDS - FUNDED", "W1"): (2.0, 3.0, 1.0, "kept"), ("fund1.xlsx", "REACH", "Audience"): (None, 1.0, None, "new")}
