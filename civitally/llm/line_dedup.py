@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template|noscript)\b.*?</\1\s*>"
+SPREAD = 64
 BLOCK_TAG = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|article|section|header|footer|aside|main|h[1-6]|table|tr|td|th|pre|blockquote|form|body|html|title)|br|hr)\b[^>]*>"
 
 
@@ -52,6 +53,9 @@ def remove_boilerplate_lines(
     common = carried.join(totals, "site").where(F.col("carriers") > F.col("pages") * max_ratio).groupBy("site").agg(
         F.collect_set("line").alias("common"))
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
-    return read.join(common, "site", "left").withColumn("kept", kept).select(
+    # a large site's pages are spread over SPREAD tasks, each with a copy of the short list
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    read = read.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(SPREAD)).cast("int"))
+    return read.join(common, ["site", "part"], "left").withColumn("kept", kept).select(
         "page_id", "site", F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
         F.array_join("kept", "\n").alias("text"))
