@@ -51,13 +51,12 @@ def _found(text: Column, pattern: str, kind: str, order: int, keep: Callable[[Co
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
     def step(state: Column, place: Column) -> Column:
-        match = F.get(matches_at, place)
-        start = state["at"] + F.length(F.get(between_at, place))
+        match = F.get(matches, place)
+        start = state["at"] + F.length(F.get(between, place))
         end = start + F.length(match)
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(keep(match, place), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    between_at, matches_at = between, matches
     places = F.sequence(F.lit(0), F.size(matches) - 1)
     walked = F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
     return F.when(text.rlike(pattern), walked).otherwise(none)
@@ -117,11 +116,11 @@ def find_secrets(
     ]
 
     def unusual(match: Column, place: Column) -> Column:
-        return ~F.lit(False) if not allowed else ~match.rlike("|".join(f"(?:{p})" for p in allowed))
+        return ~match.rlike("|".join(f"(?:{p})" for p in allowed)) if allowed else F.lit(True)
 
     added = []
     for i, kind in enumerate(classes):
-        only = match_all = f"^[{kind.alphabet.replace('-', '')}{'-' if '-' in kind.alphabet else ''}]+$"
+        only = f"^[{kind.alphabet}]+$"  # a hyphen stands last in an alphabet, where it means itself
         smaller = [c for c in classes[:i] if set(c.alphabet) < set(kind.alphabet)]
 
         def dense(match: Column, place: Column, kind=kind, only=only, smaller=smaller) -> Column:
