@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from civitally.plans import grants, publish
-from civitally.sources import schemas
 from civitally.sources.tables import read_table
 from civitally.streaming import jobs
 
