@@ -36,12 +36,15 @@ def fill_periods(
 ) -> DataFrame:
     """Add the missing periods between each series' first and last period, with fill values.
 
-    The spine is generated from the per-series bounds with ``sequence`` and
-    joined back; both sides are small (one row per series and period).
+    ``df`` has one row per series and period.  Each row is repeated for the
+    empty periods up to the next row, so the input is read once and not joined.
     """
-    bounds = df.groupBy(*by).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    spine = bounds.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr(f"interval {step}"))).alias(period))
-    return spine.join(df, on=[*by, period], how="left").fillna(dict(fill))
+    gap = F.expr(f"interval {step}")
+    last = F.lead(period).over(Window.partitionBy(*by).orderBy(period)) - gap
+    rows = df.where(F.col(period).isNotNull()).withColumn("_last", F.coalesce(last, F.col(period)))
+    spread = rows.withColumn("_period", F.explode(F.sequence(period, "_last", gap)))
+    others = [F.when(F.col("_period") == F.col(period), F.col(c)).alias(c) for c in df.columns if c not in (*by, period)]
+    return spread.select(*by, F.col("_period").alias(period), *others).fillna(dict(fill))
 
 
 def running_total(

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.functions.formatting import animated_label
 from civitally.functions.text import diversity_slug, theme_slug
 from civitally.plans import activity, festival, grants, press
 from civitally.session import checkpoint_root, job_folder
-from civitally.sources.files import write_csv
-from civitally.sources.tables import read_distinct, read_table
+from civitally.sources import schemas
+from civitally.sources.files import scan_csv, scan_keyed_layouts, write_csv
+from civitally.sources.tables import distinct_rows, read_distinct, read_table
+from civitally.sources.workbook import read_grant_workbooks
 
 
 def _manifest(df: DataFrame, output: str, keys: dict) -> DataFrame:
@@ -68,44 +72,152 @@ def run_diversity_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversity_publish(spark, data_dir, job_folder(spark, "diversity_publish"))
 
 
-# --------------------------------------------------------------------------- festival
+def _published(report: DataFrame, output: str, unit: str, theme: str, label: str, measures: list[str]) -> DataFrame:
+    """The figures of a report, one row each."""
+    figures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return report.select(F.lit(output).alias("output"), "workbook", F.col(unit).alias("unit"), F.col(theme).alias("theme"),
+                         F.col(label).alias("label"), F.inline(figures))
+
+
+def grant_files_publish(spark: SparkSession, input_dir: str, wards: DataFrame, output_dir: str) -> DataFrame:
+    """Publish every grant table from a folder of ``.xlsx`` returns; one row per published figure.
+
+    Theme, ward and diversity tables and strand summaries are written as CSV,
+    one folder per table.  Workbooks are decoded once, each table is computed once.
+    """
+    checkpoint_root(spark)
+    totals = grants.workbook_returns(read_grant_workbooks(spark, input_dir)).select(
+        "workbook", "programme", "row_num", "theme", "metric", "total").checkpoint()
+    themes = grants.theme_tables(totals).checkpoint()
+    ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")).checkpoint()
+    strands = grants.strand_summary(totals).checkpoint()
+    diversity = grants.diversity_report(totals).withColumn("theme_slug", diversity_slug("theme")).checkpoint()
+
+    write_csv(themes, os.path.join(output_dir, "theme_tables"), ["workbook", "programme", "theme_slug"])
+    write_csv(ward_tab, os.path.join(output_dir, "ward_tables"), ["workbook", "programme", "theme_slug"])
+    write_csv(strands, os.path.join(output_dir, "strand_summaries"), ["workbook", "strand"])
+    write_csv(diversity, os.path.join(output_dir, "diversity"), ["workbook", "strand", "theme_slug"])
+
+    totals_of = ["first_total", "second_total", "third_total", "strand_total"]
+    return (_published(themes, "theme", "programme", "theme", "metric", ["value"])
+            .unionByName(_published(ward_tab, "ward", "programme", "metric", "ward_code", ["value"]))
+            .unionByName(_published(strands, "strand", "strand", "theme", "metric", totals_of))
+            .unionByName(_published(diversity, "diversity", "strand", "theme", "metric", ["applied", "funded"])))
+
+
+# --------------------------------------------------------------------------- ward maps
+
+MAPPED_THEMES = ["WARDS - APPLICANT BASED", "WARDS - FUNDED"]
+MAPPED_COVERAGE = ["total_engagements", "pupil_engagements", "percent_of_schools_in_ward_engaged"]
+
+
+def ward_map_figures(ward_values: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Figures of every ward map: grants per workbook and programme, and school engagement over all of them."""
+    keys = [F.col("metric").alias("map"), "workbook", "programme", "ward_code"]
+    granted = ward_values.where(F.col("metric").isin(*MAPPED_THEMES)).groupBy(*keys).agg(F.sum("value").alias("value"))
+    columns = F.array(*[F.struct(F.lit(c).alias("map"), F.col(c).cast("long").alias("value")) for c in MAPPED_COVERAGE])
+    engaged = coverage.select("ward_code", F.inline(columns)).withColumns({"workbook": F.lit("all"), "programme": F.lit("all")})
+    return granted.unionByName(engaged)
+
+
+def ward_maps(layouts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every map on every cell of every layout; a cell whose ward has no figure is null.
 
-def festival_reports(spark: SparkSession, input_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
-    """Every festival report over the input folder, by output name."""
-    act = read_distinct(spark, input_dir, "school_activity")
-    schools = read_table(spark, input_dir, "schools")
+    A map's figures are one value per ward, so they travel as one row that is
+    spread over the cells.
+    """
+    cells = layouts.agg(F.collect_list(F.struct("layout", "code", "n", "q", "r", "colour"))).scalar()
+    maps = figures.groupBy("map", "workbook", "programme").agg(
+        F.map_from_entries(F.collect_list(F.struct("ward_code", "value"))).alias("_by_ward"))
+    spread = maps.withColumn("c", F.explode(cells))
+    return spread.select("c.layout", "map", "workbook", "programme", "c.code", "c.n", F.substring("c.n", 1, 3).alias("label"),
+                         "c.q", "c.r", "c.colour", F.try_element_at("_by_ward", F.col("c.code")).alias("value"))
+
+
+def ward_map_publish(spark: SparkSession, layout_dir: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Lay grants and school engagement per ward out on the maps of ``layout_dir``, one CSV folder per map."""
+    checkpoint_root(spark)
     wards = read_table(spark, input_dir, "wards")
-    arts = press.read_articles(spark, input_dir)
-    weekly = activity.weekly_engagement(act)
+    values = grants.ward_tables(grants.metric_totals(read_table(spark, input_dir, "grant_sheets")), wards)
+    coverage = activity.ward_engagement_coverage(read_distinct(spark, input_dir, "school_activity"),
+                                                 read_table(spark, input_dir, "schools"), wards)
+    maps = ward_maps(scan_keyed_layouts(spark, layout_dir), ward_map_figures(values, coverage)).checkpoint()
+    write_csv(maps, output_dir, ["map", "workbook", "programme"])
+    return maps
+
+
+# --------------------------------------------------------------------------- festival
+
+PRESS_COLUMNS = ["news_date", "medium", "news_headline", "custom_tags", "uv", "audience_reach"]
+# Columns of the school headlines that are no figures.
+NO_FIGURES = ["percentage_engaged", "earliest_date", "date_build"]
+
+
+def festival_reports(read: Callable[[str], DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """Every festival report by output name; ``read`` gives an input table by name.
+
+    Articles and activities feed several reports, so they are prepared once.
+    Fails if the region tags of the articles do not reconcile with the monthly totals.
+    """
+    arts = press.articles(read("press_feed"), read("press_archive"), PRESS_COLUMNS).checkpoint()
+    check = press.region_total_reconcile(arts).first()
+    if not check["ok"]:
+        raise ValueError(f"region tag totals do not reconcile: {check['expected']} != {check['actual']}")
+    act = distinct_rows(read("school_activity")).checkpoint()
+    schools, wards = read("schools"), read("wards")
     return {
-        "event_headlines": festival.event_headlines(read_distinct(spark, input_dir, "event_returns"),
-                                                    read_distinct(spark, input_dir, "ticket_sales")),
-        "weekly_engagement": weekly,
+        "event_headlines": festival.event_headlines(distinct_rows(read("event_returns")), distinct_rows(read("ticket_sales"))),
+        "weekly_engagement": activity.weekly_engagement(act),
         "school_engagement_counts": activity.school_engagement_counts(act, schools),
         "ward_engagement_coverage": activity.ward_engagement_coverage(act, schools, wards),
         "school_headlines": activity.school_headlines(act, schools, wards, as_of),
-        "volunteer_headlines": festival.volunteer_headlines(read_distinct(spark, input_dir, "volunteer_shifts")),
+        "volunteer_headlines": festival.volunteer_headlines(distinct_rows(read("volunteer_shifts"))),
         "media_by_medium": press.media_by_medium(arts),
         "media_monthly_regions": press.media_monthly_regions(arts),
         "media_headlines": press.media_headlines(arts),
-        "social_channel_summary": festival.social_channel_summary(read_distinct(spark, input_dir, "social_weekly")),
+        "social_channel_summary": festival.social_channel_summary(distinct_rows(read("social_weekly"))),
     }
 
 
 def festival_publish(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Write every festival report to its own CSV folder; fail first if region tag totals do not reconcile."""
-    as_of = as_of or dt.date.today()
-    check = press.region_total_reconcile(press.read_articles(spark, input_dir)).first()
-    if not check["ok"]:
-        raise ValueError(f"region tag totals do not reconcile: {check['expected']} != {check['actual']}")
+    checkpoint_root(spark)
     rows = []
-    for name, df in festival_reports(spark, input_dir, as_of).items():
-        path = os.path.join(output_dir, name)
+    for name, df in festival_reports(lambda table: read_table(spark, input_dir, table), as_of or dt.date.today()).items():
         seen = Observation()
-        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(output_dir, name))
         rows.append((name, seen.get["rows"]))
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 
 def run_festival_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return festival_publish(spark, data_dir, job_folder(spark, "festival_publish"))
+
+
+def headline_figures(reports: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the headline reports with its dashboard label."""
+    titled = {"volunteer_headlines": "value", "media_headlines": "value", "social_channel_summary": "total"}
+    out = None
+    for name in ("event_headlines", "school_headlines", *titled):
+        df = reports[name]
+        if name in titled:
+            rows = df.select("title", F.col(titled[name]).cast("double").alias("value"))
+        else:
+            figures = [F.struct(F.lit(c).alias("title"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in NO_FIGURES]
+            rows = df.select(F.inline(F.array(*figures)))
+        rows = rows.select(F.lit(name).alias("report"), "title", "value", animated_label("value").alias("label"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def festival_files_publish(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Write every festival report from a folder of CSV inputs, ``<table>.csv`` each; one row per headline figure."""
+    checkpoint_root(spark)
+
+    def read(table: str) -> DataFrame:
+        return scan_csv(spark, os.path.join(input_dir, f"{table}.csv"), schemas.TABLES[table])
+
+    reports = {name: df.checkpoint() for name, df in festival_reports(read, as_of or dt.date.today()).items()}
+    for name, df in reports.items():
+        write_csv(df, os.path.join(output_dir, name))
+    return headline_figures(reports)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from civitally.sources.schemas import HEX_CELL
 
@@ -34,19 +34,19 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
         # One task per group writes its folder, so each group is one file, not one file per task.
         df = df.repartition(*[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"') \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def scan_keyed_layout(spark: SparkSession, path: str, layout_name: str | None = None) -> DataFrame:
-    """A JSON object of area code -> cell (``n, label, q, r, colour``), one row per code.
+def scan_keyed_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """Map layouts from JSON files, one row per cell.
 
-    The whole file is one JSON document (multi-line); the map is exploded so
-    every cell becomes a row, with the layout name taken from the argument.
+    Each file is one document: ``{"layout": name, "hexes": {code: {n, label, q, r, colour}}}``.
     """
     cell = StructType([f for f in HEX_CELL.fields if f.name != "code"])
-    raw = spark.read.option("multiLine", True).text(path, wholetext=True)
-    cells = raw.select(F.explode(F.from_json("value", MapType(StringType(), cell))).alias("code", "cell"))
-    return cells.select(F.lit(layout_name).alias("layout"), "code", "cell.*")
+    document = StructType([StructField("layout", StringType()), StructField("hexes", MapType(StringType(), cell))])
+    parsed = spark.read.text(path, wholetext=True).select(F.from_json("value", document).alias("d"))
+    return parsed.select("d.layout", F.explode("d.hexes").alias("code", "cell")).select("layout", "code", "cell.*")

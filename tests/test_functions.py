@@ -93,6 +93,7 @@ def test_headline_key(spark):
 def test_animated_labels(spark):
     vals = [999, 1500, 15000, 2_500_000, 25_000_000, 3_000_000_000, 12_345_678_901, None]
     assert one_col(spark, vals, animated_label, "long") == ["999", "1.5k", "15k", "2.5M", "25M", "3.0B", "12B", None]
+    assert one_col(spark, [1000.0, 12.25, 7.0, 12500.0], animated_label, "double") == ["1000", "12.3", "7", "13k"]
     assert one_col(spark, [1234, 1250], lambda c: animated_label(c, step=100), "long") == ["1.2k", "1.3k"]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.lists import parse_list_text
 from civitally.operators import aggregate, clean, joins, reshape, sets, timeseries
-from civitally.sources.files import scan_csv, scan_keyed_layout, write_csv
+from civitally.sources.files import scan_csv, scan_keyed_layouts, write_csv
 
 
 def test_pivot_mean_rounded_and_total(spark):
@@ -98,16 +98,19 @@ def test_derive_and_override(spark):
 
 def test_csv_round_trip_and_layout(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    df = spark.createDataFrame([("a, b", 'say "hi"', 1), ("c", None, 2)], "name string, note string, n long")
+    at = dt.datetime(2023, 3, 26, 1, 30, 0, 123456)
+    df = spark.createDataFrame([("a, b", 'say "hi"', at, 1), (" c\r\nd\n ", None, None, 2)],
+                               "name string, note string, at timestamp_ntz, n long")
     write_csv(df, os.path.join(folder, "out"), ["n"])
     back = scan_csv(spark, os.path.join(folder, "out"), df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    layout = {"C1": {"n": "Oakfield", "label": None, "q": 0, "r": 1, "colour": "#fff"}, "C2": {"n": "Elm", "q": 1, "r": 1}}
+    cells = {"C1": {"n": "Oakfield", "label": None, "q": 0, "r": 1, "colour": "#fff"}, "C2": {"n": "Elm", "q": 1, "r": 1}}
     path = os.path.join(folder, "layout.json")
     with open(path, "w") as fh:
-        json.dump(layout, fh, indent=2)
-    cells = {r["code"]: r for r in scan_keyed_layout(spark, path, "hex").collect()}
+        json.dump({"layout": "hex", "hexes": cells}, fh, indent=2)
+    cells = {r["code"]: r for r in scan_keyed_layouts(spark, path).collect()}
     assert set(cells) == {"C1", "C2"} and cells["C1"]["n"] == "Oakfield" and cells["C2"]["label"] is None
+    assert {r["layout"] for r in cells.values()} == {"hex"}
 
 
 def test_bursts_gap_is_inclusive(spark):

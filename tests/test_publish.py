@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from civitally.plans import grants, publish
+from civitally.plans import activity, festival, grants, press, publish
+from civitally.sources.files import write_csv
 from civitally.sources.tables import read_table
 from civitally.streaming import jobs
 
@@ -40,6 +41,41 @@ def test_festival_publish(spark, sf001):
     assert len(manifest) == 10
 
 
+def test_festival_from_csv_files(spark, sf001):
+    """Reports read from CSV files hold the same figures as those read from the tables."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for table in ("event_returns", "ticket_sales", "school_activity", "schools", "wards", "volunteer_shifts", "press_feed",
+                  "press_archive", "social_weekly"):
+        write_csv(read_table(spark, sf001, table), os.path.join(folder, f"{table}.csv"))
+    figures = publish.festival_files_publish(spark, folder, os.path.join(folder, "out"), dt.date(2024, 2, 1)).collect()
+    got = {(r["report"], r["title"]): r["value"] for r in figures}
+    assert len(got) == len(figures) == 31
+    articles = press.read_articles(spark, sf001).replace("", None, ["custom_tags"])  # an empty CSV field is null
+    for name, report in (("media_headlines", press.media_headlines(articles)),
+                         ("volunteer_headlines", festival.run_volunteer_headlines(spark, sf001))):
+        assert {t: v for (n, t), v in got.items() if n == name} == {r["title"]: r["value"] for r in report.collect()}
+    schools = activity.run_school_headlines(spark, sf001).first()
+    assert all(schools[t] == v for (report, t), v in got.items() if report == "school_headlines")
+    assert spark.read.option("header", True).csv(os.path.join(folder, "out", "media_headlines")).count() == 12
+
+
+def test_ward_maps_hold_every_cell(spark):
+    layouts = spark.createDataFrame([("hex", "W1", "Oakfield", 0, 0, None), ("hex", "W9", "Elm", 1, 0, "#fff")],
+                                    "layout string, code string, n string, q int, r int, colour string")
+    values = spark.createDataFrame([("b", "spark", "W1", "WARDS - FUNDED", 2), ("b", "spark", "W1", "WARDS - FUNDED", 3),
+                                    ("b", "spark", "W2", "WARDS - RECEIVING ACTIVITY", 9)],
+                                   "workbook string, programme string, ward_code string, metric string, value long")
+    coverage = spark.createDataFrame([("W1", 4, 50, None), ("W2", 1, 1, 1)], "ward_code string, total_engagements long, "
+                                     "pupil_engagements long, percent_of_schools_in_ward_engaged long")
+    maps = publish.ward_maps(layouts, publish.ward_map_figures(values, coverage)).collect()
+    assert {(r["map"], r["workbook"], r["code"]): r["value"] for r in maps} == {
+        ("WARDS - FUNDED", "b", "W1"): 5, ("WARDS - FUNDED", "b", "W9"): None,
+        ("total_engagements", "all", "W1"): 4, ("total_engagements", "all", "W9"): None,
+        ("pupil_engagements", "all", "W1"): 50, ("pupil_engagements", "all", "W9"): None,
+        ("percent_of_schools_in_ward_engaged", "all", "W1"): None, ("percent_of_schools_in_ward_engaged", "all", "W9"): None}
+    assert {r["label"] for r in maps} == {"Oak", "Elm"}
+
+
 def test_workbook_loading_with_redelivery_and_restart(spark, sf001):
     sheets = read_table(spark, sf001, "grant_sheets")
     books = sorted(r[0] for r in sheets.select("workbook").distinct().collect())

@@ -4,7 +4,7 @@ import os
 import tempfile
 import zipfile
 
-from civitally.plans import grants
+from civitally.plans import grants, publish
 from civitally.sources.workbook import read_grant_workbooks, scan_workbooks
 
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
@@ -57,6 +57,21 @@ def test_cells_and_rows(spark):
     assert totals == {("spark", 2): 13.0, ("spark", 4): 2.5, ("kindle", 2): 1.0}
 
 
+def test_publish_from_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    make_workbook(os.path.join(folder, "returns_a.xlsx"))
+    wards = spark.createDataFrame([("W1", "Mill and Bridge")], "ward_code string, ward_name string")
+    out = os.path.join(folder, "out")
+    rows = publish.grant_files_publish(spark, folder, wards, out).where("value <> 0").collect()
+    assert {(r["output"], r["unit"], r["theme"], r["label"], r["measure"], r["value"]) for r in rows} == {
+        ("theme", "spark", "FUNDING", "Total", "value", 2.0),
+        ("strand", "project", "FUNDING", "Total", "first_total", 2.5), ("strand", "project", "FUNDING", "Total", "strand_total", 2.5),
+        ("strand", "project", "AGE - APPLIED", "18 - 24", "first_total", 13.0),
+        ("strand", "project", "AGE - APPLIED", "18 - 24", "third_total", 1.0),
+        ("strand", "project", "AGE - APPLIED", "18 - 24", "strand_total", 14.0)}
+    assert spark.read.option("header", True).csv(os.path.join(out, "strand_summaries")).count() == 2
+
+
 def test_round_comparison(spark):
     wards = spark.createDataFrame([("W1", "Mill and Bridge")], "ward_code string, ward_name string")
     schema = "workbook string, programme string, row_num long, theme string, metric string, total double"
