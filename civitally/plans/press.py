@@ -8,9 +8,7 @@ publication date unless they say otherwise.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.dates import month_label, month_start
@@ -18,6 +16,7 @@ from civitally.functions.formatting import compact_label
 from civitally.functions.numeric import nan_to_null, sum0
 from civitally.functions.text import headline_key, trim_ws
 from civitally.operators.aggregate import reconcile
+from civitally.operators.graph import connected_components
 from civitally.operators.reshape import kept_tags, split_tags, tag_counts
 from civitally.session import checkpoint_root
 from civitally.sources.schemas import PRESS_FEED
@@ -433,69 +432,38 @@ def run_press_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- near copies
 
-def _shingles(text: str, k: int):
-    t = F.col(text)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(t) - k + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(t, i, k)))
-
+def _readings(text: str, share: float) -> Column:
+    """The text itself and the text without any one word of at most ``share`` of its length, as digests."""
+    words, length = F.split(text, " "), F.length(text)
+    without = F.transform(words, lambda w, i: F.when(F.length(w) <= length * share, F.md5(F.array_join(
+        F.concat(F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words))), " "))))
+    return F.array_distinct(F.array_compact(F.concat(F.array(F.md5(text)), without)))
 
-# Seeds of the MinHash functions: function j hashes a shingle's 64-bit hash
-# together with seed j.
-_MINHASH_MASKS = [int.from_bytes(hashlib.sha256(f"minhash-{j}".encode()).digest()[:8], "big", signed=True)
-                  for j in range(64)]
 
+def near_duplicate_clusters(arts: DataFrame, share: float = 0.1) -> DataFrame:
+    """Clusters of articles whose headlines are near copies, closed transitively and named by their smallest headline.
 
-def near_duplicate_clusters(arts: DataFrame, similarity: float = 0.8, bands: int = 6, rows: int = 4,
-                            shingle: int = 4) -> DataFrame:
-    """Clusters of articles whose headlines are near copies (Jaccard similarity of character shingles).
+    Two headlines are near copies if they read the same, case and spacing
+    aside, once at most one word is left out of each: a word added, dropped,
+    misspelt or replaced.  The word may hold at most ``share`` of its headline,
+    so short headlines that differ in their subject stay apart.
 
-    Work is on distinct headline keys, so a headline syndicated to many
-    articles is one node.  Shingles are exploded and hashed once, and the
-    MinHash signature (one seeded re-hash per function) is a single grouped
-    aggregate of minima.  Signatures are cut into bands; keys
-    sharing a band bucket are linked to the bucket's smallest key when their
-    exact Jaccard similarity reaches ``similarity`` (a star per bucket, never
-    all pairs).  Connected components of the links form the clusters.
+    All headlines that share a reading are near copies of each other, so each
+    is linked to the smallest one alone: no pairs are compared and none is missed.
     """
-    from civitally.operators.graph import connected_components
-
     checkpoint_root(arts.sparkSession)
-    keyed = arts.withColumn("headline_key", headline_key("news_headline")).where(
-        F.col("headline_key").isNotNull()).select("article_id", "source", "outlet", "news_date", "headline_key") \
-        .checkpoint()
-    keys = keyed.select("headline_key").distinct()
-    hashed = keys.select("headline_key", F.explode(_shingles("headline_key", shingle)).alias("_s")).select(
-        "headline_key", F.xxhash64("_s").alias("_h"))
-    n = bands * rows
-    sigs = hashed.groupBy("headline_key").agg(
-        F.collect_set("_h").alias("_set"),
-        *[F.min(F.xxhash64("_h", F.lit(m))).alias(f"_m{j}") for j, m in enumerate(_MINHASH_MASKS[:n])]).checkpoint()
-    band_hash = F.array(*[F.struct(F.lit(b).alias("band"),
-                                   F.xxhash64(*[f"_m{j}" for j in range(b * rows, (b + 1) * rows)]).alias("bucket"))
-                          for b in range(bands)])
-    buckets = sigs.select("headline_key", F.explode(band_hash).alias("_b"))
-    reps = buckets.groupBy("_b").agg(F.min("headline_key").alias("rep"))
-    cand = buckets.join(reps, "_b").where(F.col("headline_key") != F.col("rep")).select("headline_key", "rep") \
-        .distinct()
-    # Signature agreement estimates the Jaccard similarity cheaply; only
-    # pairs near the threshold get the exact shingle comparison.
-    sig_a = sigs.select("headline_key", *[F.col(f"_m{j}").alias(f"_a{j}") for j in range(n)])
-    sig_b = sigs.select(F.col("headline_key").alias("rep"), *[F.col(f"_m{j}").alias(f"_b{j}") for j in range(n)])
-    agree = sum((F.when(F.col(f"_a{j}") == F.col(f"_b{j}"), 1).otherwise(0) for j in range(n)), F.lit(0)) / n
-    likely = cand.join(sig_a, "headline_key").join(sig_b, "rep").where(agree >= similarity - 0.2) \
-        .select("headline_key", "rep").checkpoint()
-    # The checkpoint keeps the exact comparison (on the shingle-hash sets) after the signature filter.
-    sets_a = sigs.select("headline_key", F.col("_set").alias("_sa"))
-    sets_b = sigs.select(F.col("headline_key").alias("rep"), F.col("_set").alias("_sb"))
-    jaccard = F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))
-    edges = likely.join(sets_a, "headline_key").join(sets_b, "rep").where(jaccard >= similarity).select(
-        F.col("headline_key").alias("src"), F.col("rep").alias("dst")).checkpoint()
-    comp = connected_components(keys.select(F.col("headline_key").alias("id")), edges)
-    with_cluster = keyed.join(comp.withColumnRenamed("id", "headline_key").withColumnRenamed("component", "cluster"),
-                              "headline_key")
-    sizes = with_cluster.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_articles"),
-                                                F.count_distinct("outlet").alias("cluster_outlets"))
-    return with_cluster.join(sizes, "cluster").select(
+    keyed = arts.withColumn("headline_key", headline_key("news_headline")).where(F.col("headline_key").isNotNull()).select(
+        "article_id", "source", "outlet", "news_date", "headline_key", F.md5("headline_key").alias("id")).checkpoint()
+    readings = keyed.select("id", "headline_key").distinct().select(
+        "id", F.explode(_readings("headline_key", share)).alias("reading")).checkpoint()
+    shared = readings.groupBy("reading").agg(F.min("id").alias("dst"), F.max("id").alias("_max")).where("dst < _max")
+    links = readings.join(shared, "reading").where("id <> dst").select(F.col("id").alias("src"), "dst").distinct().checkpoint()
+    components = connected_components(links.select(F.col("src").alias("id")), links)
+    grouped = keyed.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    clusters = grouped.groupBy("component").agg(
+        F.min("headline_key").alias("cluster"), F.count(F.lit(1)).alias("cluster_articles"),
+        F.count_distinct("outlet").alias("cluster_outlets"))
+    return grouped.join(clusters, "component").select(
         "article_id", "source", "outlet", "news_date", "headline_key", "cluster", "cluster_articles", "cluster_outlets")
 
 

@@ -153,6 +153,39 @@ def test_ward_label_matching_on_tables(spark, sf001):
             assert actual[0] == expected[0] and (actual[1] is None or abs(actual[1] - expected[1]) < 1e-9), (key, code)
 
 
+def test_near_duplicate_headlines_match_brute_force(spark):
+    """Made-up headlines with words changed at random, compared with all pairs."""
+    from civitally.plans.press import near_duplicate_clusters
+
+    rng = random.Random(5)
+    vocabulary = ["art", "the", "new", "fair", "city", "opens", "poets", "in", "on", "stage", "procession", "waterfront"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([1, 4, 12, 13]))) for _ in range(25)]
+    for _ in range(90):
+        words = rng.choice(texts).split(" ")
+        place = rng.randrange(len(words))
+        words[place:place + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
+        texts.append(" ".join(words) or "art")
+    texts = sorted(set(texts))
+
+    def near(a, b):
+        def shortened(t):
+            words = t.split(" ")
+            return [t] + [" ".join(words[:i] + words[i + 1:]) for i, w in enumerate(words) if 10 * len(w) <= len(t)]
+        return any(x == y for x in shortened(a) for y in shortened(b))
+
+    pairs = [(a, b) for a in texts for b in texts if a < b and near(a, b)]
+    cluster = {t: t for t in texts}
+    for _ in texts:
+        for a, b in pairs:
+            cluster[a] = cluster[b] = min(cluster[a], cluster[b])
+    df = spark.createDataFrame([(i, "feed", "A", t) for i, t in enumerate(texts)],
+                               "article_id long, source string, outlet string, news_headline string") \
+        .withColumn("news_date", F.lit(None).cast("timestamp_ntz"))
+    got = {r["headline_key"]: r["cluster"] for r in near_duplicate_clusters(df).collect()}
+    assert got == cluster
+    assert 5 < len(set(cluster.values())) < len(texts) - 20
+
+
 def test_near_duplicate_headlines(spark):
     from civitally.plans.press import near_duplicate_clusters
 
