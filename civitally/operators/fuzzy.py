@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
 from civitally.session import checkpoint_root
 
-# Length band of the first step of nearest-label search.  A label whose best
-# score inside the band reaches the band's threshold cannot do better outside it.
-NEAREST_BAND = 60.0
-
-
 def with_forms(df: DataFrame, label: str, prefix: str) -> DataFrame:
     """Add the normalised form, its word-sorted twin and its length."""
     form = match_form(label)
@@ -43,21 +38,18 @@ def scored_pairs(
     left: DataFrame,
     right: DataFrame,
     threshold: float,
-    keep_below: bool = False,
 ) -> DataFrame:
-    """All (left, right) pairs whose lengths are in the band of ``threshold``, with their score.
+    """All (left, right) pairs scoring at least ``threshold``, with their score.
 
     Both sides must carry forms from :func:`with_forms` with prefixes ``l_``
-    and ``r_``.  Unless ``keep_below``, pairs scoring under the threshold are
-    dropped.  The right side is the reference list and is broadcast after a
-    size check.
+    and ``r_``.  The right side is the reference list.
     """
     right_band = right.where(F.col("r_len") > 0).withColumn("_len", F.explode(_partner_lengths("r_len", threshold)))
     pairs = left.where(F.col("l_len") > 0).join(
         right_band, left["l_len"] == right_band["_len"], "inner"
     ).drop("_len")
     pairs = pairs.withColumn("score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
-    return pairs if keep_below else pairs.where(F.col("score") >= threshold)
+    return pairs.where(F.col("score") >= threshold)
 
 
 def _best_by(pairs: DataFrame, keys: Sequence[str], tie: str, carry: Sequence[str]) -> DataFrame:
@@ -88,37 +80,22 @@ def best_labels_per_reference(
     return _best_by(pairs, [*group_cols, ref_key], label, [label])
 
 
-def nearest_reference(
-    labels: DataFrame,
-    label: str,
-    reference: DataFrame,
-    ref_key: str,
-    ref_label: str,
-    band: float = NEAREST_BAND,
-) -> DataFrame:
+def nearest_reference(labels: DataFrame, label: str, reference: DataFrame, ref_key: str, ref_label: str) -> DataFrame:
     """For each distinct label, the reference row scoring highest, however low (ties: smallest ``ref_label``).
 
-    Exact search in two steps.  Candidates first come from the length band of
-    ``band``: a label whose best score there reaches ``band`` is settled,
-    because any reference outside the band scores below it.  Labels that do
-    not settle (junk such as 'Unknown') are compared with every reference row.
-    The distinct labels are checkpointed once, so both steps reuse them.
+    Without a cut-off no reference row can be ruled out beforehand.  The
+    reference is a short official list, so it reaches every task as one array
+    and a label is scored against it inside its own row: no join, and no copy
+    of a label per reference row.
     """
-    checkpoint_root(labels.sparkSession)
-    left = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_").checkpoint()
-    right = with_forms(reference.select(ref_key, ref_label), ref_label, "r_")
-    carry = [ref_key, ref_label]
-    best = _best_by(scored_pairs(left, right, band, keep_below=True), [label], ref_label, carry)
-    settled = best.where(F.col("score") >= band)
-    remaining = left.join(settled.select(label), on=label, how="left_anti")
-    # Every reference length from 0 to the longest, so every remaining pair is scored.
-    max_len = right.agg(F.max("r_len")).scalar()
-    rest = remaining.withColumn("_len", F.explode(F.sequence(F.lit(0), F.coalesce(max_len, F.lit(0)))))
-    right_any = right.withColumnRenamed("r_len", "_len")
-    last = rest.join(right_any, on="_len", how="inner").withColumn(
-        "score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
-    out = settled.unionByName(_best_by(last, [label], ref_label, carry))
-    return out.select(label, *carry, "score")
+    official = with_forms(reference.where(F.col(ref_label).isNotNull()).select(ref_key, ref_label), ref_label, "r_")
+    listed = official.agg(F.collect_list(F.struct(ref_key, ref_label, "r_form", "r_sorted"))).scalar()
+    scored = F.transform("_listed", lambda r: F.struct(
+        (-label_score("l_form", "l_sorted", r["r_form"], r["r_sorted"])).alias("_neg"),
+        r[ref_label].alias(ref_label), r[ref_key].alias(ref_key)))
+    distinct = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_").withColumn("_listed", listed)
+    best = distinct.select(label, F.inline(F.slice(F.array_sort(scored), 1, 1)))
+    return best.select(label, ref_key, ref_label, (-F.col("_neg")).alias("score"))
 
 
 # --------------------------------------------------------------------------- similarity self-join
