@@ -103,6 +103,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -117,7 +118,8 @@ class PieceEncoder:
     def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each piece in turn, and how many it has."""
         marked = bool(self.ends_word.any())
-        single = [marked and p.isalpha() and (p.isascii() or max(p) < "\u0250") for p in pieces]
+        # lowering U+0130 adds an accent, which cuts its word into several
+        single = [marked and p.isalpha() and (p.isascii() or max(p) < "\u0250" and "\u0130" not in p) for p in pieces]
         at = np.flatnonzero(single)
         joined = self.tokenizer.encode_batch_fast([" ".join([pieces[i] for i in at])], add_special_tokens=False)[0].ids
         joined = np.array(joined, np.uint32)
@@ -135,8 +137,11 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
         data, _ = texts_bytes(texts)
-        marks = np.isin(data, np.array([0xCC, 0xCD], np.uint8)).any()  # accents on their own could join a lowered letter
-        cut = words(texts, b" \n", lower=not marks, punctuation=b".,")
+        cased = np.isin(data, np.array([0xCC, 0xCD], np.uint8)).any()  # accents on their own could join a lowered letter
+        if not cased:
+            lowered = data.tobytes().lower()
+            cased = any(x in lowered for x in self.added)  # added tokens stand for themselves in their own case only
+        cut = words(texts, b" \n", lower=not cased, punctuation=b".,")
         if not len(cut.hash):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         pieces, at, which = np.unique(cut.hash, return_index=True, return_inverse=True)
@@ -149,7 +154,7 @@ class PieceEncoder:
         if new.any():
             whole = data.tobytes()
             text = [whole[a:b].decode() for a, b in zip(cut.start[at[new]].tolist(), cut.end[at[new]].tolist())]
-            ids, counts = self._encode_new(text if marks else [t.lower() if t.isascii() else t for t in text])
+            ids, counts = self._encode_new(text if cased else [t.lower() if t.isascii() else t for t in text])
             self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
             self.place = np.insert(self.place, spot[new], np.arange(len(self.count), len(self.count) + len(counts)))
             self.known = np.insert(self.known, spot[new], pieces[new])
