@@ -32,6 +32,9 @@ class CharacterClass:
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 CLASSES = (
     CharacterClass("entropy_hex", DIGITS + "abcdef", 3.2),
+    CharacterClass("entropy_upper_hex", DIGITS + "ABCDEF", 2.9),  # about 1 in 100 random keys of 20 characters stays below
+    CharacterClass("entropy_lower", DIGITS + LOWER, 3.4),  # likewise, and for upper case
+    CharacterClass("entropy_upper", DIGITS + LOWER.upper(), 3.4),
     CharacterClass("entropy_base64", DIGITS + LOWER + LOWER.upper() + "+/_=-", 3.9),
 )
 # Long strings that are no secrets: words and paths without a digit, numbers, UUIDs, content digests, placeholders.
@@ -121,7 +124,7 @@ def find_secrets(
     added = []
     for i, kind in enumerate(classes):
         only = f"^[{kind.alphabet}]+$"  # a hyphen stands last in an alphabet, where it means itself
-        smaller = [c for c in classes[:i] if set(c.alphabet) < set(kind.alphabet)]
+        smaller = [c for j, c in enumerate(classes) if (len(c.alphabet), j) < (len(kind.alphabet), i)]
 
         def dense(match: Column, place: Column, kind=kind, only=only, smaller=smaller) -> Column:
             fits = match.rlike(only)
