@@ -9,6 +9,7 @@ token that crosses a boundary goes where the ``boundary`` rule says.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from civitally.llm.words import slices, texts_bytes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE_CHARACTERS = 100_000
+PIECE_CHARACTERS = 100_000  # white space from this length on is encoded apart: the pattern matcher's stack overflows at about ten times that
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"  # what \s means in SPLIT
+_LONG_BLANKS = re.compile(f"(?<!{_BLANK}){_BLANK}{{{PIECE_CHARACTERS},}}")
 
 
 @lru_cache(maxsize=2)
@@ -35,6 +38,17 @@ def _encoding(path: str):
     return tiktoken.Encoding("tokens", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def token_ids(encoder, text: str) -> list[int]:
+    """Ids of a whole text, however much white space it has in a row."""
+    ids, at = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= PIECE_CHARACTERS else ():
+        end = run.end() - (run.end() < len(text))  # the last character goes with the text that follows
+        ids += encoder.encode_ordinary(text[at : run.start()])
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def section_starts(data: np.ndarray) -> np.ndarray:
     """Byte offsets at which the sections of a text begin: its first byte, and each first non-blank line after a line end."""
     after = np.flatnonzero(data[:-1] == 10) + 1
@@ -74,7 +88,7 @@ def _counter(path: str, boundary: str) -> Callable[[Iterator[pa.RecordBatch]], I
                     if not text:
                         continue
                     own = data[offsets[i] : offsets[i + 1]]
-                    ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(text), np.int64)])
+                    ends = np.cumsum(sizes[np.array(token_ids(encoder, text), np.int64)])
                     starts = section_starts(own)
                     tokens = np.bincount(attribute(ends, starts, boundary), minlength=len(starts))
                     letters = np.append(0, np.cumsum((own & 0xC0) != 0x80))  # characters before each byte
