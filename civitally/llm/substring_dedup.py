@@ -1,18 +1,13 @@
-"""Repeated passages, found by parsing every text relative to an index of reference blocks.
-
-The parse follows relative Lempel-Ziv: a text is written as a row of factors,
-each copied from an indexed reference.  Here the reference is the whole
-collection, cut into content-defined blocks: neighbouring windows of 35 words
-that share the same smallest 16-word hash form one block, so equal passages are
-cut at the same places wherever they stand.  The index is spread over the
-cluster by that hash, and each text meets exactly the blocks that can match it.
-
-1. Index: for each hash, how often its block occurs and whether all occurrences
-   read the same.
-2. Parse: consecutive blocks that read the same everywhere are joined greedily
-   into one factor and are repeated as a whole.
-3. Factor boundaries: where occurrences differ, the match ends inside the block.
-   Only there single windows are looked up, which finds the exact word.
+"""Repeated passages, found by counting windows of 35 words, whole blocks of them where possible.
+
+Texts are cut into content-defined blocks: neighbouring windows that share the
+same smallest 16-word hash form one block, so equal passages are cut at the same
+places wherever they stand.  Blocks are spread over the cluster by that hash.
+
+1. For each hash, count its blocks and see whether all of them read the same.
+2. Blocks that read the same everywhere are repeated as a whole.
+3. Where they differ, a repeat can begin or end inside the block.  Only there
+   single windows are counted by hash, which finds the exact word.
 
 Counts are combined before each shuffle, so a passage in a third of all texts is
 no heavier than a rare one.
@@ -125,7 +120,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = _members(anchor, text, part.column("mixed"))
             at = _ranges(first[asked], count[asked])
             hit = _members(cut.sequences(WINDOW_WORDS)[at], np.repeat(text[asked], count[asked]), part.column("windows"))
-            edges = np.zeros(len(cut.hash) + 1, np.int64)  # factors as +1 and -1 at their ends
+            edges = np.zeros(len(cut.hash) + 1, np.int64)  # repeats as +1 and -1 at their ends
             np.add.at(edges, first[whole], 1)
             np.add.at(edges, first[whole] + count[whole] + WINDOW_WORDS - 1, -1)
             np.add.at(edges, at[hit], 1)
