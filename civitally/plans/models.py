@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -48,28 +47,29 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def train_and_fill(known: DataFrame, unknown: DataFrame, label_col: str, out_col: str) -> DataFrame:
+def train_and_fill(known: DataFrame, unknown: DataFrame, labels_col: str, out_col: str) -> DataFrame:
     """Fit on 80% of ``known``, measure accuracy on the held-out rest, and predict ``unknown``.
 
+    ``labels_col`` lists the values of each article.  Fitting takes the article
+    once with each of them; a held-out prediction is right if it is any of them.
     The labelled rows are checkpointed once, so the several passes of fitting
     read them instead of recomputing the article de-duplication.
     """
     checkpoint_root(known.sparkSession)
-    known = _features(known).select("outlet", "_text", "_reach", "_uv", label_col).checkpoint()
+    known = _features(known).select("outlet", "_text", "_reach", "_uv", labels_col).checkpoint()
+    each_label = lambda df: df.withColumn("_value", F.explode(labels_col))
     # indexed before the split, so a class with a single row cannot be unknown to either part
-    classes = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc").fit(known)
-    known = classes.transform(known)
+    classes = StringIndexer(inputCol="_value", outputCol="_label", stringOrderType="alphabetAsc").fit(each_label(known))
+    # whole articles are split, so none is on both sides
     train, held = known.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
-    model = _pipeline().fit(train)
-    accuracy = MulticlassClassificationEvaluator(labelCol="_label", predictionCol="_pred", metricName="accuracy") \
-        .evaluate(model.transform(held))
-    labels = classes.labels
-    scored = model.transform(_features(unknown))
-    to_text = IndexToString(inputCol="_pred", outputCol=out_col, labels=labels)
-    out = to_text.transform(scored)
+    model = _pipeline().fit(classes.transform(each_label(train)))
+    to_text = IndexToString(inputCol="_pred", outputCol=out_col, labels=classes.labels)
+    right = F.array_contains(labels_col, F.col(out_col)).cast("double")
+    accuracy = to_text.transform(model.transform(held)).agg(F.avg(right)).first()[0]
+    out = to_text.transform(model.transform(_features(unknown)))
     return out.withColumns({
         "probability": F.array_max(vector_to_array("_prob")),
-        "holdout_accuracy": F.lit(accuracy),
+        "holdout_accuracy": F.lit(accuracy).cast("double"),
     })
 
 
@@ -77,10 +77,10 @@ def region_tagger(arts: DataFrame) -> DataFrame:
     """Predict a region for articles whose tags are missing or carry no region."""
     regions = F.filter(F.transform(F.split("custom_tags", ";"), lambda x: F.trim(x)),
                        lambda x: x.isin(*PREDICTED_REGIONS))
-    tagged = arts.withColumn("_regions", F.coalesce(regions, F.array().cast("array<string>")))
-    known = tagged.where(F.size("_regions") > 0).withColumn("region", F.col("_regions")[0])
+    tagged = arts.withColumn("_regions", F.coalesce(F.array_distinct(regions), F.array().cast("array<string>")))
+    known = tagged.where(F.size("_regions") > 0)
     unknown = tagged.where(F.size("_regions") == 0)
-    out = train_and_fill(known, unknown, "region", "predicted_region")
+    out = train_and_fill(known, unknown, "_regions", "predicted_region")
     return out.select("article_id", "source", "outlet", "news_date", "custom_tags", "predicted_region",
                       "probability", "holdout_accuracy")
 
@@ -92,9 +92,9 @@ def run_press_region_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 def medium_imputer(arts: DataFrame) -> DataFrame:
     """Fill missing medium values from outlet, headline and audience figures."""
     repaired = press.repair_medium(arts).withColumn("medium", F.trim("medium"))
-    known = repaired.where(F.col("medium").isNotNull())
+    known = repaired.where(F.col("medium").isNotNull()).withColumn("_mediums", F.array("medium"))
     unknown = repaired.where(F.col("medium").isNull())
-    out = train_and_fill(known, unknown, "medium", "predicted_medium")
+    out = train_and_fill(known, unknown, "_mediums", "predicted_medium")
     return out.select("article_id", "source", "outlet", "news_date", "predicted_medium", "probability",
                       "holdout_accuracy")
 

@@ -23,3 +23,12 @@ def test_region_tagger_fills_every_untagged_article(spark, sf001):
     tagged = arts.where(F.exists(F.transform(F.split("custom_tags", ";"), lambda x: F.trim(x)),
                                  lambda x: x.isin(*models.PREDICTED_REGIONS)))
     assert out.count() + tagged.count() == arts.count()
+
+
+def test_region_tagger_learns_every_region_of_an_article(spark):
+    tags = ["Local; National"] * 100 + ["National"] * 40 + [None]
+    rows = [(i, "feed", "Gazette", None, t, "Town hall opens", 10.0, 10.0) for i, t in enumerate(tags)]
+    arts = spark.createDataFrame(rows, "article_id long, source string, outlet string, news_date timestamp_ntz, custom_tags string, "
+                                       "news_headline string, audience_reach double, uv double")
+    out = models.region_tagger(arts).collect()
+    assert [(r.article_id, r.predicted_region, r.holdout_accuracy) for r in out] == [(140, "National", 1.0)]
