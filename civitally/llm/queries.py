@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.llm.collocations import collocations
 from civitally.llm.decontaminate import mark_contaminated
 from civitally.llm.line_dedup import remove_boilerplate_lines
 from civitally.llm.mixing import mix_sources
 from civitally.llm.near_dedup import near_duplicates
 from civitally.llm.quality import fit_quality, score_quality
 from civitally.llm.secrets import find_secrets
+from civitally.llm.simhash import simhash_duplicates
 from civitally.llm.substring_dedup import remove_repeated_passages
 from civitally.llm.token_counts import section_token_counts
 from civitally.llm.token_files import read_token_files, write_token_files
@@ -85,3 +87,13 @@ def document_section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document loses to passages repeated anywhere, with a digest of what stays."""
     return remove_repeated_passages(_table(spark, data_dir, "documents"), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its component of documents with close fingerprints."""
+    return simhash_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best phrases of each language of the documents."""
+    return collocations(_table(spark, data_dir, "documents"))

@@ -89,3 +89,83 @@ def contamination(texts, items):
                     found |= names
         out.append((len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w)))
     return out
+
+
+def simhash(text):
+    """Fingerprint by its definition, a bit at a time."""
+    from xxhash import xxh64
+
+    w = words(text, lower=True)
+    shingles = [w[i : i + 3] for i in range(len(w) - 2)] or [w] * bool(w)
+    hashes = [xxh64(" ".join(s).encode(), 42).intdigest() for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def phrases(rows, least, top):
+    """The best phrases of each language from (text, lang) rows."""
+    total, seen = Counter(), defaultdict(Counter)
+    for text, lang in rows:
+        text = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(w)
+            for n in range(1, 5):
+                seen[lang or "und"].update(tuple(w[i : i + n]) for i in range(len(w) - n + 1))
+    out = []
+    for lang, f in seen.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = Counter()
+        for p, a in candidates.items():
+            for n in range(2, len(p)):
+                for i in range(len(p) - n + 1):
+                    covered[p[i : i + n]] = max(covered[p[i : i + n]], a)
+        found = []
+        for p, a in candidates.items():
+            score, _, l, r = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+            if 100 * covered[p] < 80 * a:
+                found.append((-score, -a, " ".join(p).encode(), l, r))
+        out += [(lang, i + 1, p.decode(), -a, l, r, total[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(found)[:top])]
+    return sorted(out)
+
+
+def repaired(turns):
+    """Faults and cheapest repair of one conversation's (turn, role, text) rows, trying every edit."""
+    filled = lambda x: " " if x is None else x
+    turns = sorted(((t is not None, t, filled(r), filled(x)) for t, r, x in turns), key=lambda t: (t[0], t[1] or 0, *t[2:]))
+    faults, seen = [], set()
+    for _, _, role, text in turns:
+        visible = re.sub(r"[\x20\x09-\x0D]", "", text)
+        faults.append("blank" if not visible else "duplicate" if (role, text) in seen else "" if visible[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    best = {"": (0, "", ())}  # by the last initials: what it costs, edits, turns
+    legal = re.compile("s?(ua)*u?")
+
+    def offer(found, roles, way):
+        key = roles if len(roles) < 2 else "…" + roles[-1] if roles[-1] in "ua" else roles
+        if legal.fullmatch(key.replace("…u", "u").replace("…a", "ua")) and (key not in found or way < found[key]):
+            found[key] = way
+
+    def inserted(found):
+        for _ in range(4):
+            for key, (cost, edits, kept) in list(found.items()):
+                for role in ("user", "assistant"):
+                    if role[0] != key[-1:] and not (role[0] == "a" and key[-1:] != "u"):
+                        offer(found, key + role[0], (cost + 5, edits + "I", (*kept, f"{role}:")))
+        return found
+
+    for (_, _, role, text), fault in zip(turns, faults):
+        after = {}
+        for key, (cost, edits, kept) in inserted(best).items():
+            offer(after, key, (cost + 2, edits + "D", kept))
+            if fault in ("", "truncated"):
+                extra = 5 * (fault == "truncated")
+                for letter, price, name in (("K", 0, role), ("R", 1, "user"), ("R", 1, "assistant")):
+                    start, initial = key[-1:], name[:1]
+                    if (start, initial) in {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}:
+                        offer(after, key + initial, (cost + price + extra, edits + letter, (*kept, f"{name}:{text}")))
+        best = after
+    cost, edits, kept = min(way for key, way in inserted(best).items() if key[-1:] in ("", "a"))
+    numbers = {t for _, t, _, _ in turns if t is not None}
+    initials = [r[:1] for _, _, r, _ in turns]
+    return (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, *[faults.count(x) for x in ("blank", "duplicate", "truncated")],
+            sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:])), cost, edits, "\n".join(kept))
