@@ -18,6 +18,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+MATCH_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -47,22 +48,37 @@ ALLOWED = (
 )
 
 
-def _found(text: Column, pattern: str, kind: str, order: int, keep: Callable[[Column, Column], Column]) -> Column:
-    """Spans (start, order, end, kind) of the leftmost non-overlapping matches for which ``keep(match, place)`` holds."""
-    between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+# The leftmost non-overlapping matches of a pattern: start, end, match.  Wrapping a value in an array and
+# transforming that works it out once, however often the inner loops read it.  A loop copies its state at
+# every step, so no loop carries a long list: matches are taken in blocks, and each block's place is summed up first.
+MATCHES = """
+if({text} rlike {pattern},
+  transform(array(transform(array(split({text}, {pattern}, -1)), between ->
+    transform(regexp_extract_all({text}, {pattern}, 0), (match, i) -> struct(match, length(between[i]) as gap)))[0]), pieces ->
+  transform(array(transform(sequence(0, (size(pieces) - 1) div {block}), b ->
+    aggregate(slice(pieces, int(b) * {block} + 1, {block}), 0, (n, piece) -> n + piece.gap + length(piece.match)))), lengths ->
+  flatten(transform(lengths, (own, b) ->
+    aggregate(
+      slice(pieces, b * {block} + 1, {block}),
+      struct(aggregate(slice(lengths, 1, b), 0, (n, more) -> n + more) as at, cast(array() as {type}) as found),
+      (state, piece) -> struct(
+        state.at + piece.gap + length(piece.match) as at,
+        array_append(state.found, struct(
+          state.at + piece.gap as start, state.at + piece.gap + length(piece.match) as end, piece.match as match)) as found),
+      state -> state.found))))[0])[0],
+  cast(array() as {type}))"""
+
+
+def _matches(text: str, pattern: str) -> Column:
+    literal = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return F.expr(MATCHES.format(text=text, pattern=literal, block=MATCH_BLOCK, type="array<struct<start:int,end:int,match:string>>"))
 
-    def step(state: Column, place: Column) -> Column:
-        match = F.get(matches, place)
-        start = state["at"] + F.length(F.get(between, place))
-        end = start + F.length(match)
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(keep(match, place), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    places = F.sequence(F.lit(0), F.size(matches) - 1)
-    walked = F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+def _spans(matches: str, kind: str, order: int, keep: Callable[[Column], Column]) -> Column:
+    """Spans (start, order, end, kind) of the matches in a column for which ``keep(match)`` holds."""
+    return F.transform(
+        F.filter(matches, lambda m: keep(m["match"])),
+        lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
 def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
@@ -107,18 +123,19 @@ def find_secrets(
     assignments of 12 or more value characters to a credential's name, access
     keys, and hexadecimal strings.  ``spans`` adds strings of high entropy that
     no ``allowed`` pattern matches.  A null text counts as empty and has no
-    spans.  Each row stands alone, whatever its id.
+    spans; a long one takes time in proportion to its length and its matches.  Each row stands alone, whatever its id.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2))
-    always = lambda match, place: F.lit(True)
+    patterns = {"assignments": ASSIGNMENT, "access_keys": ACCESS_KEY, "hex_strings": HEX, "candidates": CANDIDATE}
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    searched = texts.select("doc_id", *[_matches("text", pattern).alias(name) for name, pattern in patterns.items()])
+    always = lambda match: F.lit(True)
     base = [
-        _found(text, ASSIGNMENT, "assign", 0, lambda match, place: F.length(F.get(values, place)) >= 12),
-        _found(text, ACCESS_KEY, "access", 1, always),
-        _found(text, HEX, "hex", 2, always),
+        _spans("assignments", "assign", 0, lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= 12),
+        _spans("access_keys", "access", 1, always),
+        _spans("hex_strings", "hex", 2, always),
     ]
 
-    def unusual(match: Column, place: Column) -> Column:
+    def unusual(match: Column) -> Column:
         return ~match.rlike("|".join(f"(?:{p})" for p in allowed)) if allowed else F.lit(True)
 
     added = []
@@ -126,14 +143,14 @@ def find_secrets(
         only = f"^[{kind.alphabet}]+$"  # a hyphen stands last in an alphabet, where it means itself
         smaller = [c for j, c in enumerate(classes) if (len(c.alphabet), j) < (len(kind.alphabet), i)]
 
-        def dense(match: Column, place: Column, kind=kind, only=only, smaller=smaller) -> Column:
+        def dense(match: Column, kind=kind, only=only, smaller=smaller) -> Column:
             fits = match.rlike(only)
             for c in smaller:  # a string belongs to the smallest class that holds all its characters
                 fits &= ~match.rlike(f"^[{c.alphabet}]+$")
-            return F.when(fits & unusual(match, place), window_entropy(match, kind.alphabet) >= kind.least_bits).otherwise(F.lit(False))
+            return F.when(fits & unusual(match), window_entropy(match, kind.alphabet) >= kind.least_bits).otherwise(F.lit(False))
 
-        added.append(_found(text, CANDIDATE, kind.name, 3 + i, dense))
-    rows = docs.select(F.col(id_col).alias("doc_id"), *[c.alias(f"s{i}") for i, c in enumerate(base + added)])
+        added.append(_spans("candidates", kind.name, 3 + i, dense))
+    rows = searched.select("doc_id", *[c.alias(f"s{i}") for i, c in enumerate(base + added)])
     found = [F.col(f"s{i}") for i in range(len(base + added))]
     return rows.select(
         "doc_id", *[F.size(found[i]).cast("long").alias(name) for i, name in enumerate(("n_assign", "n_access", "n_hex"))],
