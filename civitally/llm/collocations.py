@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from civitally.llm.buckets import SLOT_BITS, bucket, may_hold, shared_table
 from civitally.llm.store import written
 from civitally.llm.words import SLICE_BYTES, Words, mix, slices, words
 
@@ -40,7 +41,6 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 
-BUCKET_BITS, SLOT_BITS = 27, 15  # 2**27 buckets, one bit each when shared with all tasks; counted in groups of 2**15
 BUFFERED = 2_000_000  # windows or bucket hits that a task gathers before it sorts them
 RANGE_ENTRIES = 2_000_000
 
@@ -197,12 +197,8 @@ class _Slice:
         if len(text):
             self.joined[:-1] = (text[1:] == text[:-1]) & (ends[self.cut.start[1:]] == ends[self.cut.end[:-1] - 1])
         after = np.append(self.label[1:], np.uint64(0))
-        self.word_bucket = self._bucket(self.label ^ salt)
-        self.pair_bucket = self._bucket(PhraseCounts.pair_labels(np.column_stack((self.label, after))) ^ salt)
-
-    @staticmethod
-    def _bucket(values: np.ndarray) -> np.ndarray:
-        return (mix(values, seed=5) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+        self.word_bucket = bucket(self.label ^ salt)
+        self.pair_bucket = bucket(PhraseCounts.pair_labels(np.column_stack((self.label, after))) ^ salt)
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,8 +254,6 @@ def _automata(shared, n_ranges: int):
     """Automata of each task's texts by range, frequent words with their counts, and the number of words per language."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
-        frequent = lambda bucket: (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
         windows, single, total = defaultdict(list), defaultdict(list), defaultdict(int)
         known, names = np.zeros(0, np.uint64), {}
 
@@ -281,7 +275,7 @@ def _automata(shared, n_ranges: int):
         size = 0
         for part in _whole_pieces(batches):
             own = _Slice(part)
-            often, pair = frequent(own.word_bucket), own.joined & frequent(own.pair_bucket)
+            often, pair = may_hold(shared, own.word_bucket), own.joined & may_hold(shared, own.pair_bucket)
             label, first = np.unique(own.label[often], return_index=True)
             new = ~np.isin(label, known)
             at = np.flatnonzero(often)[first[new]]
@@ -344,12 +338,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
     hits = texts.mapInArrow(_bucket_counts, "group int, slots binary, counts binary")
-    groups = hits.repartition("group").sortWithinPartitions("group").mapInArrow(_frequent_buckets(least), "group int, bits binary, entries long").collect()
-    table, width = bytearray(2 ** (BUCKET_BITS - 3)), 2 ** (SLOT_BITS - 3)
-    for row in groups:  # 2**27 bits at most
-        table[row.group * width : (row.group + 1) * width] = row.bits
-    n_ranges = 1 + sum(row.entries for row in groups) // RANGE_ENTRIES
-    shared = docs.sparkSession.sparkContext.broadcast(bytes(table))
+    groups = written(hits.repartition("group").sortWithinPartitions("group").mapInArrow(
+        _frequent_buckets(least), "group int, bits binary, entries long"), "collocations")
+    n_ranges = 1 + (groups.agg(F.sum("entries")).first()[0] or 0) // RANGE_ENTRIES
+    shared = shared_table(groups)
     shards = written(texts.mapInArrow(
         _automata(shared, n_ranges), "lang string, range int, automaton binary, label long, word string, count long"), "collocations")
 

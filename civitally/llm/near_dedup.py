@@ -13,8 +13,9 @@ form components.
    similarity of exactly 0.75 fewer than 2 pairs in 100,000 differ in more
    positions; above it, fewer still.
 3. Candidates are confirmed on their full shingle sets, in two passes.  The
-   first compares each document with the smallest id it shares a key with, which
-   is linear in the documents and already joins most copies.  The second
+   first compares each document with the smallest id it shares a key with, if
+   their signatures are close enough.  This is linear in the documents and
+   already joins most copies.  The second
    compares whatever is still apart in such a neighbourhood, in blocks of
    bounded size.  Pairs that are already in one component are never compared,
    and only links leave a task, so a large group of copies is not expanded into
@@ -27,9 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.llm.buckets import bucket, may_hold, table_of
 from civitally.llm.store import written
 from civitally.llm.words import Words, mix, slices, words
 from civitally.operators.graph import connected_components
@@ -113,14 +117,26 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id")], ["key", "id"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(wanted: Broadcast):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.fill_null(batch.column("id"), 0).to_numpy()
+            for part in slices(batch.filter(pa.array(may_hold(wanted, bucket(ids)))), "text"):
+                values, first = shingle_sets(words(part.column("text"), lower=True))
+                marks = signatures(values, first)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), _binaries(marks.ravel(), np.arange(part.num_rows + 1) * POSITIONS), _binaries(values, first)],
+                    ["id", "signature", "shingles"])
+
+    return sets
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures differ in few enough positions."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            values, first = shingle_sets(words(part.column("text"), lower=True))
-            marks = signatures(values, first)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), _binaries(marks.ravel(), np.arange(part.num_rows + 1) * POSITIONS), _binaries(values, first)],
-                ["id", "signature", "shingles"])
+        if batch.num_rows:
+            apart = np.count_nonzero(_matrix(batch.column("signature")) != _matrix(batch.column("hub_signature")), axis=1)
+            yield batch.select(["hub", "id"]).filter(pa.array(apart <= MAX_DISTANCE))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -209,11 +225,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = signed.select("id", "signature").mapInArrow(_keys, "key long, id long")
     shared = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
     near = written(keys.join(shared, "key").select("hub", "id").distinct(), "near-dedup")
-    sets = written(
-        texts.join(near.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, signature binary, shingles binary"),
-        "near-dedup")
-
-    to_hub = near.select("hub", "id", F.col("id").alias("component"), (F.col("id") == F.col("hub")).alias("left"))
+    wanted = table_of(near.select("id"))
+    sets = written(texts.mapInArrow(_full_sets(wanted), "id long, signature binary, shingles binary"), "near-dedup")
+
+    marks = sets.select("id", "signature")
+    paired = near.where("id != hub").join(marks, "id").join(marks.toDF("hub", "hub_signature"), "hub")
+    close = written(paired.mapInArrow(_close, "hub long, id long"), "near-dedup")
+    hubs = close.select("hub", F.col("hub").alias("id")).distinct()
+    to_hub = close.unionByName(hubs).select("hub", "id", F.col("id").alias("component"), (F.col("id") == F.col("hub")).alias("left"))
     links = written(_compare(to_hub, sets), "near-dedup")
     vertices = near.select("id").distinct()
     component = connected_components(vertices, links)
