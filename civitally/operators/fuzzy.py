@@ -1,12 +1,12 @@
-"""Fuzzy matching of free-text labels against a reference list.
-
-Labels are scored with :func:`civitally.functions.fuzzy.label_score`.  Pairs
-are never formed blindly: a score of at least ``t`` needs an edit distance of
-at most ``(1 - t/100)`` times the longer length, so the two normalised lengths
-must lie within a band.  Candidate pairs therefore come from an equi-join on
-the normalised length, with the reference side expanded to its admissible
-partner lengths.  The band is exact: no pair that can reach the threshold is
-left out.
+"""Fuzzy matching of free-text labels against a reference list, and among themselves.
+
+Labels are scored with :func:`civitally.functions.fuzzy.label_score`.  A score of
+at least ``t`` allows an edit distance of at most ``(1 - t/100)`` times the longer
+length, and one edit changes at most three of a text's three-letter pieces.  So of
+two such texts, each has at most three pieces per allowed edit that the other
+lacks.  With all pieces ordered by how often they occur, that number plus one of
+each text's rarest pieces must have one in common.  Candidates meet on these
+alone: none is missed, and common endings bring no texts together.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
 from civitally.session import checkpoint_root
 
+
 def with_forms(df: DataFrame, label: str, prefix: str) -> DataFrame:
     """Add the normalised form, its word-sorted twin and its length."""
     form = match_form(label)
@@ -27,29 +28,45 @@ def with_forms(df: DataFrame, label: str, prefix: str) -> DataFrame:
     )
 
 
-def _partner_lengths(length_col: str, threshold: float):
-    """Lengths a partner may have to reach ``threshold``, widened by one on each side."""
-    lo = F.greatest(F.floor(F.col(length_col) * (threshold / 100.0)) - 1, F.lit(0))
-    hi = F.ceil(F.col(length_col) * (100.0 / threshold)) + 1
-    return F.sequence(lo.cast("int"), hi.cast("int"))
-
+def rarest_pieces(forms: DataFrame, threshold: float) -> DataFrame:
+    """Index of distinct texts ``forms(f, ...)``: a row for each of the rarest pieces that a close text must share.
 
-def scored_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-) -> DataFrame:
+    Repeats of a piece inside a text are numbered and count as different pieces.
+    """
+    if threshold < 70:
+        raise ValueError("below a threshold of 70, close texts may have no piece in common")
+    edits = f"int(floor(floor(length(f) * 100D / {threshold} + 1e-9) * (100 - {threshold}) / 100 + 1e-9))"
+    cut = forms.withColumn("_cut", F.expr("transform(sequence(1, length(f) + 2), i -> substring(concat('^^', f, '$$'), i, 3))"))
+    numbered = cut.select("*", F.explode(F.expr(
+        "transform(_cut, (p, i) -> concat(p, size(filter(slice(_cut, 1, i), earlier -> earlier = p))))")).alias("piece")).drop("_cut")
+    often = numbered.groupBy("piece").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = numbered.join(often, "piece").groupBy(*forms.columns).agg(F.array_sort(F.collect_list(F.struct("_n", "piece"))).alias("_all"))
+    return ordered.select(*forms.columns, F.explode(F.expr(f"slice(_all, 1, 3 * {edits} + 1).piece")).alias("piece"))
+
+
+def scored_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All (left, right) pairs scoring at least ``threshold``, with their score.
 
-    Both sides must carry forms from :func:`with_forms` with prefixes ``l_``
-    and ``r_``.  The right side is the reference list.
+    Both sides must carry forms from :func:`with_forms` with prefixes ``l_`` and
+    ``r_``.  Each distinct form is compared once, however many rows have it.  A pair
+    that is close in its plain and in its word-sorted forms has a row for each.
     """
-    right_band = right.where(F.col("r_len") > 0).withColumn("_len", F.explode(_partner_lengths("r_len", threshold)))
-    pairs = left.where(F.col("l_len") > 0).join(
-        right_band, left["l_len"] == right_band["_len"], "inner"
-    ).drop("_len")
-    pairs = pairs.withColumn("score", label_score("l_form", "l_sorted", "r_form", "r_sorted"))
-    return pairs.where(F.col("score") >= threshold)
+    def forms(df: DataFrame, prefix: str, on_left: bool) -> DataFrame:
+        both = F.explode(F.array(F.struct(F.lit("form").alias("kind"), F.col(f"{prefix}form").alias("f")),
+                                 F.struct(F.lit("sorted").alias("kind"), F.col(f"{prefix}sorted").alias("f"))))
+        return df.where(F.col(f"{prefix}len") > 0).select(both.alias("_b")).select("_b.*", F.lit(on_left).alias("on_left")).distinct()
+
+    index = rarest_pieces(forms(left, "l_", True).unionByName(forms(right, "r_", False)), threshold)
+    ours = index.where("on_left").select("kind", "piece", F.col("f").alias("_l"))
+    theirs = index.where("not on_left").select("kind", "piece", F.col("f").alias("_r"))
+    met = ours.join(theirs, ["kind", "piece"]).select("kind", "_l", "_r").distinct()
+    close = met.withColumn("score", pair_score("_l", "_r")).where(F.col("score") >= threshold)
+
+    def rows(kind: str) -> DataFrame:
+        own = close.where(F.col("kind") == kind).drop("kind")
+        return left.join(own, left[f"l_{kind}"] == own["_l"]).join(right, F.col("_r") == right[f"r_{kind}"]).drop("_l", "_r")
+
+    return rows("form").unionByName(rows("sorted"))
 
 
 def _best_by(pairs: DataFrame, keys: Sequence[str], tie: str, carry: Sequence[str]) -> DataFrame:
@@ -100,67 +117,17 @@ def nearest_reference(labels: DataFrame, label: str, reference: DataFrame, ref_k
 
 # --------------------------------------------------------------------------- similarity self-join
 
-def _segment_sql(l: str, i: str, threshold: int) -> tuple[str, str]:
-    """SQL for the start and length of segment ``i`` of a string of length ``l``.
-
-    A string of length l is cut into ``l * (100 - t) div t + 1`` near-equal
-    segments; the last ``l mod k`` segments are one longer.
-    """
-    k = f"(({l}) * {100 - threshold} div {threshold} + 1)"
-    base = f"(({l}) div {k})"
-    short = f"({k} - ({l}) % {k})"
-    length = f"({base} + IF({i} >= {short}, 1, 0))"
-    start = f"({i} * {base} + greatest(0, {i} - {short}))"
-    return start, length
-
-
-def _index_entries(form: str, threshold: int) -> str:
-    """SQL array of (l, i, seg): the segments of ``form`` (the shorter string of a pair)."""
-    start, length = _segment_sql("length(f)", "i", threshold)
-    k = f"(length(f) * {100 - threshold} div {threshold})"
-    return (f"transform(sequence(0, {k}), i -> named_struct('l', length(f), 'i', i, "
-            f"'seg', substring(f, {start} + 1, {length})))").replace("f)", f"{form})").replace("(f,", f"({form},")
-
-
-def _probe_entries(form: str, threshold: int) -> str:
-    """SQL array of (l, i, seg): substrings of ``form`` (the longer string) that a partner's segments must hit.
-
-    For each admissible partner length l and segment i, the substrings of the
-    same length starting within ``tau`` of the segment's own start.
-    """
-    m = f"length({form})"
-    tau = f"({m} * {100 - threshold} div 100)"
-    start, length = _segment_sql("l", "i", threshold)
-    lo = f"greatest(0, {start} - {tau})"
-    hi = f"least({m} - {length}, {start} + {tau})"
-    positions = f"IF({lo} <= {hi}, sequence({lo}, {hi}), CAST(array() AS array<int>))"
-    per_segment = f"transform({positions}, q -> named_struct('l', l, 'i', i, 'seg', substring({form}, q + 1, {length})))"
-    per_length = f"flatten(transform(sequence(0, l * {100 - threshold} div {threshold}), i -> {per_segment}))"
-    return f"flatten(transform(sequence(greatest(1, {m} - {tau}), {m}), l -> {per_length}))"
-
-
 def close_form_pairs(forms: DataFrame, threshold: int = 90, kind: str | None = None) -> DataFrame:
     """Pairs of distinct strings in ``forms(f)`` scoring at least ``threshold`` (score of the strings as given).
 
-    Exact: if two strings are within the allowed edit distance tau, cutting
-    the shorter into tau+1 segments leaves one segment unedited, and it occurs
-    in the longer string within tau positions of where it starts.  Candidate
-    pairs are therefore found by an equi-join on (length, segment number,
-    segment text) and then scored; no pair that can reach the threshold is
-    missed, and no all-pairs product is formed.  With ``kind``, strings are
-    only paired within the same value of that column (one join serves several
+    Exact, and no all-pairs product is formed.  With ``kind``, strings are only
+    paired within the same value of that column (one join serves several
     families of strings).
     """
     keys = [kind] if kind else []
-    f = forms.select(*keys, F.col("f")).where(F.length("f") > 0).distinct()
-    index = f.select(*keys, F.col("f").alias("s"), F.explode(F.expr(_index_entries("f", threshold))).alias("k"))
-    probe = f.select(*keys, F.col("f").alias("r"), F.explode(F.expr(_probe_entries("f", threshold))).alias("k"))
-    index = index.select(*keys, "s", "k.*")
-    probe = probe.select(*keys, "r", "k.*")
-    cand = index.join(probe, on=[*keys, "l", "i", "seg"]).where(F.col("s") != F.col("r")).select(
-        *keys, F.least("s", "r").alias("a"), F.greatest("s", "r").alias("b"))
-    # A pair can meet on several segments (and from both sides at equal lengths); keep it once.
-    return cand.where(pair_score("a", "b") >= threshold).distinct()
+    index = rarest_pieces(forms.select(*keys, "f").where(F.length("f") > 0).distinct(), threshold)
+    met = index.withColumnRenamed("f", "a").join(index.withColumnRenamed("f", "b"), [*keys, "piece"]).where("a < b").select(*keys, "a", "b").distinct()
+    return met.where(pair_score("a", "b") >= threshold)
 
 
 def similarity_clusters(labels: DataFrame, label: str = "label", threshold: int = 90) -> DataFrame:
