@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
+from civitally.operators.rarest import rarest_members
 from civitally.session import checkpoint_root
 
 
@@ -37,11 +38,9 @@ def rarest_pieces(forms: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("below a threshold of 70, close texts may have no piece in common")
     edits = f"int(floor(floor(length(f) * 100D / {threshold} + 1e-9) * (100 - {threshold}) / 100 + 1e-9))"
     cut = forms.withColumn("_cut", F.expr("transform(sequence(1, length(f) + 2), i -> substring(concat('^^', f, '$$'), i, 3))"))
-    numbered = cut.select("*", F.explode(F.expr(
-        "transform(_cut, (p, i) -> concat(p, size(filter(slice(_cut, 1, i), earlier -> earlier = p))))")).alias("piece")).drop("_cut")
-    often = numbered.groupBy("piece").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = numbered.join(often, "piece").groupBy(*forms.columns).agg(F.array_sort(F.collect_list(F.struct("_n", "piece"))).alias("_all"))
-    return ordered.select(*forms.columns, F.explode(F.expr(f"slice(_all, 1, 3 * {edits} + 1).piece")).alias("piece"))
+    numbered = cut.withColumn("_cut", F.expr(
+        "transform(_cut, (p, i) -> concat(p, size(filter(slice(_cut, 1, i), earlier -> earlier = p))))"))
+    return rarest_members(numbered, "_cut", f"3 * {edits} + 1")
 
 
 def scored_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:

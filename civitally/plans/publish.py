@@ -1,8 +1,8 @@
 """Publishing jobs: run a family of reports over an input folder and write each as CSV.
 
 Each job takes an input folder, an output folder (and an as-of date where a
-report needs one), writes every output with a full overwrite, and returns a
-manifest DataFrame of what it wrote.  Re-running on the same input writes the
+report needs one), publishes every output as a new version (see
+``sources.published``), and returns a manifest DataFrame of what it wrote.  Re-running on the same input writes the
 same files and returns the same manifest.
 """
 
@@ -20,9 +20,11 @@ from civitally.functions.text import diversity_slug, theme_slug
 from civitally.plans import activity, festival, grants, press
 from civitally.session import checkpoint_root, job_folder
 from civitally.sources import schemas
-from civitally.sources.files import scan_csv, scan_keyed_layouts, write_csv
+from civitally.sources.files import scan_csv, scan_keyed_layouts
+from civitally.sources.published import PublishedTables
 from civitally.sources.tables import distinct_rows, read_distinct, read_table
 from civitally.sources.workbook import read_grant_workbooks
+from civitally.streaming.changelog import ChangeLog
 
 
 def _manifest(df: DataFrame, output: str, keys: dict) -> DataFrame:
@@ -44,9 +46,9 @@ def grant_returns_publish(spark: SparkSession, input_dir: str, output_dir: str)
     ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")).checkpoint()
     strands = grants.strand_summary(totals).checkpoint()
 
-    write_csv(themes, os.path.join(output_dir, "theme_tables"), ["workbook", "programme", "theme_slug"])
-    write_csv(ward_tab, os.path.join(output_dir, "ward_tables"), ["workbook", "programme", "theme_slug"])
-    write_csv(strands, os.path.join(output_dir, "strand_summaries"), ["workbook", "strand"])
+    PublishedTables(os.path.join(output_dir, "theme_tables")).publish(themes, ["workbook", "programme", "theme_slug"])
+    PublishedTables(os.path.join(output_dir, "ward_tables")).publish(ward_tab, ["workbook", "programme", "theme_slug"])
+    PublishedTables(os.path.join(output_dir, "strand_summaries")).publish(strands, ["workbook", "strand"])
 
     m1 = _manifest(themes, "theme_table", {"workbook": "workbook", "programme": "programme", "theme_slug": "theme_slug"})
     m2 = _manifest(ward_tab, "ward_table", {"workbook": "workbook", "programme": "programme", "theme_slug": "theme_slug"})
@@ -64,7 +66,7 @@ def diversity_publish(spark: SparkSession, input_dir: str, output_dir: str) -> D
     report = grants.diversity_report(grants.metric_totals(read_table(spark, input_dir, "grant_sheets")))
     checkpoint_root(spark)
     report = report.withColumn("theme_slug", diversity_slug("theme")).checkpoint()
-    write_csv(report, os.path.join(output_dir, "diversity"), ["workbook", "strand", "theme_slug"])
+    PublishedTables(os.path.join(output_dir, "diversity")).publish(report, ["workbook", "strand", "theme_slug"])
     return report.groupBy("workbook", "strand", "theme_slug").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -79,6 +81,39 @@ def _published(report: DataFrame, output: str, unit: str, theme: str, label: str
                          F.col(label).alias("label"), F.inline(figures))
 
 
+# Where each grant table is published, and its folders.
+GRANT_GROUPS = {
+    "theme_tables": ["workbook", "programme", "theme_slug"],
+    "ward_tables": ["workbook", "programme", "theme_slug"],
+    "strand_summaries": ["workbook", "strand"],
+    "diversity": ["workbook", "strand", "theme_slug"],
+}
+
+
+def grant_tables(totals: DataFrame, wards: DataFrame) -> dict[str, DataFrame]:
+    """Theme, ward and diversity tables and strand summaries of row totals."""
+    return {
+        "theme_tables": grants.theme_tables(totals),
+        "ward_tables": grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")),
+        "strand_summaries": grants.strand_summary(totals),
+        "diversity": grants.diversity_report(totals).withColumn("theme_slug", diversity_slug("theme")),
+    }
+
+
+def grant_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the grant tables."""
+    totals_of = ["first_total", "second_total", "third_total", "strand_total"]
+    return (_published(tables["theme_tables"], "theme", "programme", "theme", "metric", ["value"])
+            .unionByName(_published(tables["ward_tables"], "ward", "programme", "metric", "ward_code", ["value"]))
+            .unionByName(_published(tables["strand_summaries"], "strand", "strand", "theme", "metric", totals_of))
+            .unionByName(_published(tables["diversity"], "diversity", "strand", "theme", "metric", ["applied", "funded"])))
+
+
+def _publish_grant_tables(tables: dict[str, DataFrame], output_dir: str, replaces: DataFrame | None = None) -> None:
+    for name, df in tables.items():
+        PublishedTables(os.path.join(output_dir, name)).publish(df, GRANT_GROUPS[name], replaces)
+
+
 def grant_files_publish(spark: SparkSession, input_dir: str, wards: DataFrame, output_dir: str) -> DataFrame:
     """Publish every grant table from a folder of ``.xlsx`` returns; one row per published figure.
 
@@ -88,21 +123,48 @@ def grant_files_publish(spark: SparkSession, input_dir: str, wards: DataFrame, o
     checkpoint_root(spark)
     totals = grants.workbook_returns(read_grant_workbooks(spark, input_dir)).select(
         "workbook", "programme", "row_num", "theme", "metric", "total").checkpoint()
-    themes = grants.theme_tables(totals).checkpoint()
-    ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")).checkpoint()
-    strands = grants.strand_summary(totals).checkpoint()
-    diversity = grants.diversity_report(totals).withColumn("theme_slug", diversity_slug("theme")).checkpoint()
+    tables = {name: df.checkpoint() for name, df in grant_tables(totals, wards).items()}
+    _publish_grant_tables(tables, output_dir)
+    return grant_figures(tables)
 
-    write_csv(themes, os.path.join(output_dir, "theme_tables"), ["workbook", "programme", "theme_slug"])
-    write_csv(ward_tab, os.path.join(output_dir, "ward_tables"), ["workbook", "programme", "theme_slug"])
-    write_csv(strands, os.path.join(output_dir, "strand_summaries"), ["workbook", "strand"])
-    write_csv(diversity, os.path.join(output_dir, "diversity"), ["workbook", "strand", "theme_slug"])
 
-    totals_of = ["first_total", "second_total", "third_total", "strand_total"]
-    return (_published(themes, "theme", "programme", "theme", "metric", ["value"])
-            .unionByName(_published(ward_tab, "ward", "programme", "metric", "ward_code", ["value"]))
-            .unionByName(_published(strands, "strand", "strand", "theme", "metric", totals_of))
-            .unionByName(_published(diversity, "diversity", "strand", "theme", "metric", ["applied", "funded"])))
+def grant_corrections_publish(sheets: DataFrame, redeliveries: DataFrame, wards: DataFrame, output_dir: str) -> DataFrame:
+    """Bring the grant tables up to date with corrected workbooks; one row per figure that changed.
+
+    A workbook's highest delivery replaces it as a whole.  The first run publishes
+    the tables of ``sheets``; then only the tables of workbooks with a delivery
+    newer than any applied before are written, and those that it leaves empty are
+    gone.  A delivery applied again, or an older one that arrives late, changes
+    nothing.  ``previous`` and ``current`` are a figure's sums before and after all
+    deliveries, null where it has none.
+    """
+    spark = sheets.sparkSession
+    checkpoint_root(spark)
+    newest = redeliveries.groupBy("workbook").agg(F.max("delivery").alias("delivery"))
+    corrected = redeliveries.join(newest, ["workbook", "delivery"], "left_semi")
+    applied = ChangeLog(os.path.join(output_dir, "applied_deliveries"), ["workbook"], order="delivery")
+    if not applied.exists(spark):
+        _publish_grant_tables(grant_tables(grants.metric_totals(sheets), wards), output_dir)
+    before = {name: df.checkpoint() for name, df in grant_tables(
+        grants.metric_totals(sheets.join(newest, "workbook", "left_semi")), wards).items()}
+    after = {name: df.checkpoint() for name, df in grant_tables(grants.metric_totals(corrected), wards).items()}
+
+    known = applied.read(spark, newest.schema).withColumnRenamed("delivery", "_applied")
+    new = newest.join(known, "workbook", "left").where(F.col("_applied").isNull() | (F.col("delivery") > F.col("_applied"))).drop("_applied").checkpoint()
+    if new.limit(1).count():
+        _publish_grant_tables({name: df.join(new, "workbook", "left_semi") for name, df in after.items()}, output_dir, replaces=new)
+    applied.append(new)
+
+    both = grant_figures(before).withColumn("_now", F.lit(False)).unionByName(grant_figures(after).withColumn("_now", F.lit(True)))
+    sums = both.groupBy("output", "workbook", "unit", "theme", "label", "measure").agg(
+        F.sum(F.when(~F.col("_now"), F.col("value"))).alias("previous"), F.sum(F.when(F.col("_now"), F.col("value"))).alias("current"))
+    same = F.coalesce(F.abs(F.col("current") - F.col("previous")) <= 1e-6, F.col("current").isNull() & F.col("previous").isNull())
+    return sums.where(~same)
+
+
+def run_grant_corrections_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grant_corrections_publish(*[read_table(spark, data_dir, t) for t in ("grant_sheets", "grant_redeliveries", "wards")],
+                                     job_folder(spark, "grant-corrections"))
 
 
 # --------------------------------------------------------------------------- ward maps
@@ -142,7 +204,7 @@ def ward_map_publish(spark: SparkSession, layout_dir: str, input_dir: str, outpu
     coverage = activity.ward_engagement_coverage(read_distinct(spark, input_dir, "school_activity"),
                                                  read_table(spark, input_dir, "schools"), wards)
     maps = ward_maps(scan_keyed_layouts(spark, layout_dir), ward_map_figures(values, coverage)).checkpoint()
-    write_csv(maps, output_dir, ["map", "workbook", "programme"])
+    PublishedTables(output_dir).publish(maps, ["map", "workbook", "programme"])
     return maps
 
 
@@ -185,7 +247,7 @@ def festival_publish(spark: SparkSession, input_dir: str, output_dir: str, as_of
     rows = []
     for name, df in festival_reports(lambda table: read_table(spark, input_dir, table), as_of or dt.date.today()).items():
         seen = Observation()
-        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(output_dir, name))
+        PublishedTables(os.path.join(output_dir, name)).publish(df.observe(seen, F.count(F.lit(1)).alias("rows")))
         rows.append((name, seen.get["rows"]))
     return spark.createDataFrame(rows, "output string, rows bigint")
 
@@ -219,5 +281,5 @@ def festival_files_publish(spark: SparkSession, input_dir: str, output_dir: str,
 
     reports = {name: df.checkpoint() for name, df in festival_reports(read, as_of or dt.date.today()).items()}
     for name, df in reports.items():
-        write_csv(df, os.path.join(output_dir, name))
+        PublishedTables(os.path.join(output_dir, name)).publish(df)
     return headline_figures(reports)

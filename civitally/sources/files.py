@@ -4,35 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from civitally.sources.schemas import HEX_CELL
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None,
-             sep: str = ",", date_format: str | None = None) -> DataFrame:
-    """Headered delimited files with quoted fields, read with a declared schema (never inferred)."""
-    reader = spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"') \
+UNREADABLE = "unreadable_row"
+
+
+def csv_reader(spark: SparkSession, schema: StructType, sep: str = ",") -> DataFrameReader:
+    return spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"') \
         .option("multiLine", True).option("mode", "PERMISSIVE")
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None,
+             sep: str = ",", date_format: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Headered delimited files with quoted fields, read with a declared schema (never inferred).
+
+    A cell that does not fit its column reads as null.  With ``quarantine``, rows
+    that hold such a cell are left out and written there instead, each with its
+    text in ``unreadable_row``.
+    """
+    reader = csv_reader(spark, schema, sep)
     if date_format:
         reader = reader.option("dateFormat", date_format)
-    df = reader.csv(path)
+    if quarantine:
+        rows = reader.schema(StructType([*schema.fields, StructField(UNREADABLE, StringType())])).option(
+            "columnNameOfCorruptRecord", UNREADABLE).csv(path)
+        rows.where(F.col(UNREADABLE).isNotNull()).write.parquet(quarantine)
+        df = rows.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+    else:
+        df = reader.csv(path)
     return df.select(*columns) if columns else df
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with headered CSV, every field quoted; one folder per partition value.
 
-    Groups with no rows produce no folder.  Rows are first hash-partitioned
-    on the group columns, so a group is written by one task as one file.
-    Re-running replaces the whole output, so a re-run leaves exactly the
-    files of the new run.
+    Groups with no rows produce no folder.  A group is written by one task as one
+    file; groups are spread over as many tasks as the cluster runs at once.
     """
     if partition_by:
-        # One task per group writes its folder, so each group is one file, not one file per task.
-        df = df.repartition(*[F.col(c) for c in partition_by])
+        # A stated number of tasks, since Spark would merge small ones and leave all files to a few.
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -123,6 +123,37 @@ VOLUNTEER_SHIFTS = _struct(
     ("cumulative_volunteer_event_hours", DoubleType()),
 )
 
+GRANT_REDELIVERIES = _struct(("delivery", LongType()), *[(f.name, f.dataType) for f in GRANT_SHEETS.fields])
+
+DASHBOARD_FIGURES = _struct(
+    ("figure", StringType()),
+    ("role", StringType()),
+    ("workbook", StringType()),
+    ("unit", StringType()),
+    ("term", LongType()),
+    ("choice", LongType()),
+    ("theme", StringType()),
+    ("metric", StringType()),
+    ("uses", StringType()),
+    ("value", DoubleType()),
+)
+
+PRESS_WIRE = _struct(
+    ("article_id", LongType()),
+    ("kind", StringType()),
+    ("news_date", TimestampNTZType()),
+    ("outlet", StringType()),
+    ("news_headline", StringType()),
+    ("audience_reach", DoubleType()),
+)
+
+VOLUNTEER_LOG = _struct(
+    ("volunteer_id", LongType()),
+    ("changed_at", TimestampNTZType()),
+    ("status", StringType()),
+    ("ward_code", StringType()),
+)
+
 TABLES = {
     "wards": WARDS,
     "schools": SCHOOLS,
@@ -135,6 +166,10 @@ TABLES = {
     "event_returns": EVENT_RETURNS,
     "ticket_sales": TICKET_SALES,
     "volunteer_shifts": VOLUNTEER_SHIFTS,
+    "grant_redeliveries": GRANT_REDELIVERIES,
+    "dashboard_figures": DASHBOARD_FIGURES,
+    "press_wire": PRESS_WIRE,
+    "volunteer_log": VOLUNTEER_LOG,
 }
 
 # Columns whose equality identifies a row: two rows equal there are copies of
