@@ -151,16 +151,18 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = TRAINING_ROWS) -> Trees:
     """Learn from up to ``rows`` labelled documents outside the held-out fifth.
 
-    Only their statistics reach the driver.  Documents without a label, labels
-    without a document and null labels are passed over; an id with several texts
-    or labels gives one example, with the higher label.
+    Only their texts are measured, and only the statistics reach the driver.
+    Documents without a label, labels without a document and null labels are
+    passed over; an id with several texts or labels gives one example, with the
+    higher label.
     """
-    measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0, 1) & ~held_out(F.col("id")))
     picked = written(known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(rows), "quality")
-    id_type = measured.schema["id"].dataType.simpleString()
-    statistics = measured.mapInArrow(_measure, f"id {id_type}, statistics array<float>").join(picked, "id")
+    id_type = texts.schema["id"].dataType.simpleString()
+    chosen = texts.join(F.broadcast(picked.select("id")), "id", "left_semi")  # at most ``rows`` ids are sent
+    statistics = chosen.mapInArrow(_measure, f"id {id_type}, statistics array<float>").join(picked, "id")
     found = statistics.groupBy("id").agg(F.max("statistics").alias("statistics"), F.max("label").alias("label")).orderBy("id").toArrow()
     x = np.array(found["statistics"].combine_chunks().flatten()).reshape(-1, len(STATISTICS))
     return grow(x, np.array(found["label"], float))
