@@ -9,7 +9,8 @@ places are merged into removal spans.
 
 Stretches that cannot hold a phrase, because some pair of neighbouring words
 occurs in none, are left out of the index; no match is lost by that.  The test
-set is broadcast in blocks of bounded size.  Training texts are never shuffled.
+set is searched for in blocks of bounded size, one after the other, so no task
+holds more than one.  Training texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.llm.store import written
 from civitally.llm.words import NOT_ALPHANUMERIC, slices, words
 
 PHRASE_WORDS = 13
@@ -46,16 +48,13 @@ class Phrases:
 def phrases_of(names: list[str], texts: list[str | None], size: int = PHRASE_WORDS) -> Phrases:
     cut = words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
     vocabulary, number = np.unique(cut.hash, return_inverse=True)
-    rows, items = [], []
-    for i in range(len(names)):
-        own = number[cut.first[i] : cut.first[i + 1]] + 1
-        for at in range(max(len(own) - size + 1, min(len(own), 1))):
-            row = np.zeros(size, np.int64)
-            row[: len(own[at : at + size])] = own[at : at + size]
-            rows.append(row)
-            items.append(i)
-    found, which = np.unique(np.array(rows, np.int64).reshape(-1, size), axis=0, return_inverse=True)
-    owners = np.unique(np.stack((which.ravel(), np.array(items, np.int64)), 1), axis=0) if items else np.zeros((0, 2), np.int64)
+    counts, text = np.diff(cut.first), cut.text_of_word()
+    starts = np.flatnonzero((cut.room() >= size) | ((counts < size)[text] & (np.arange(len(number)) == cut.first[text])))
+    place = starts[:, None] + np.arange(size)
+    inside = place < cut.first[text[starts] + 1][:, None]
+    rows = np.where(inside, np.append(number + 1, 0)[np.minimum(place, len(number))], 0)
+    found, which = np.unique(rows, axis=0, return_inverse=True)
+    owners = np.unique(np.stack((which.ravel(), text[starts]), 1), axis=0)
     after = found[:, 1:]
     pairs = np.unique((found[:, :-1] * (len(vocabulary) + 1) + after)[after > 0])
     return Phrases(vocabulary, found, (found > 0).sum(1), pairs, np.searchsorted(owners[:, 0], np.arange(len(found) + 1)), owners[:, 1], names)
@@ -230,6 +229,7 @@ def mark_contaminated(
     item_col: str = "item_id",
     item_text_col: str = "text",
     with_row: bool = False,
+    block_bytes: int = TEST_SET_BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id, n_words, spans, items, n_hit, contaminated`` and, if ``with_row``, the whole input row as ``row``.
 
@@ -239,6 +239,9 @@ def mark_contaminated(
     (as text, sorted) they come from.  A document is contaminated when one word
     in twenty or more is covered.  Null texts have no words, and items without
     words or id are passed over.  Every row stands alone, whatever its id.
+
+    Each block of ``block_bytes`` of the test set takes one pass; between passes
+    the documents are written with what was found so far.
     """
     row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if with_row else []
     found = docs.select(
@@ -246,7 +249,9 @@ def mark_contaminated(
         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
     items = test_set.select(F.col(item_col).cast("string").alias("name"), F.col(item_text_col).cast("string").alias("text"))
     blocks = 0
-    for phrases in _test_set_blocks(items, TEST_SET_BLOCK_BYTES):
+    for phrases in _test_set_blocks(items, block_bytes):
+        if blocks:
+            found = written(found, "decontaminate")
         found, blocks = found.mapInArrow(_finder(phrases), found.schema), blocks + 1
     if not blocks:
         found = found.mapInArrow(_finder(phrases_of([], [])), found.schema)
