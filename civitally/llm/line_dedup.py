@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template|noscript)\b.*?</\1\s*>"
-SPREAD = 64
+PAGES_PER_PART = 4_000
 BLOCK_TAG = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|article|section|header|footer|aside|main|h[1-6]|table|tr|td|th|pre|blockquote|form|body|html|title)|br|hr)\b[^>]*>"
 
 
@@ -35,6 +35,7 @@ def remove_boilerplate_lines(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    pages_per_part: int = PAGES_PER_PART,
 ) -> DataFrame:
     """One row per page: ``page_id, site, n_lines, n_dropped, text``.
 
@@ -42,7 +43,9 @@ def remove_boilerplate_lines(
     ``max_ratio`` of them, contain it.  A line counts once per page however often
     it stands there; every row counts as a page, repeated rows too.  A page
     without a readable address belongs to no site and keeps all lines.  A null
-    page has none.  ``text`` joins the kept lines.
+    page has none.  ``text`` joins the kept lines.  Sites of more than
+    ``pages_per_part`` pages are split into parts of about that size, so that no
+    task gets a whole large site.
     """
     read = pages.select(F.col(id_col).alias("page_id"), site_of(F.col(url_col)).alias("site"), F.coalesce(page_lines(F.col(html_col)), F.array().cast("array<string>")).alias("lines"))
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
@@ -51,11 +54,15 @@ def remove_boilerplate_lines(
         F.count("*").alias("carriers")).where(F.col("carriers") >= min_pages)
     # a site has at most (lines per page / max_ratio) such lines, so its list stays short
     common = carried.join(totals, "site").where(F.col("carriers") > F.col("pages") * max_ratio).groupBy("site").agg(
-        F.collect_set("line").alias("common"))
+        F.collect_set("line").alias("common"), F.max("pages").alias("pages"))
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
-    # a large site's pages are spread over SPREAD tasks, each with a copy of the short list
-    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    read = read.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.lit(SPREAD)).cast("int"))
+    # each part of a large site has its own copy of the short list
+    parts = F.ceil(F.col("pages") / pages_per_part).cast("int")
+    large = totals.where(F.col("pages") > pages_per_part).select("site", parts.alias("parts"))  # at most one row per pages_per_part pages
+    common = common.select("site", "common", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    own_hash = F.xxhash64("page_id", "lines")  # pages without a site meet no list and go anywhere
+    read = read.join(F.broadcast(large), "site", "left").withColumn("part", F.when(F.col("site").isNull(), own_hash.cast("int")).otherwise(
+        F.pmod(own_hash, F.coalesce("parts", F.lit(1))).cast("int")))
     return read.join(common, ["site", "part"], "left").withColumn("kept", kept).select(
         "page_id", "site", F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
         F.array_join("kept", "\n").alias("text"))

@@ -46,6 +46,8 @@ def test_contamination_equals_phrase_lookup(spark, texts):
     found = mark_contaminated(made.documents(spark, texts), tests).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in found] == made.contamination(texts, items[:-1])
     assert all(s.first < s.end for r in found for s in r.spans)
+    in_blocks = mark_contaminated(made.documents(spark, texts), tests, block_bytes=100).orderBy("doc_id").collect()
+    assert in_blocks == found
 
 
 def test_fm_index_finds_every_occurrence():
@@ -71,10 +73,28 @@ def test_boilerplate_is_judged_per_site(spark):
     assert found[13].site == "a.example" and found[12].site is None
 
 
+def test_boilerplate_equals_counting(spark):
+    r = random.Random(8)
+    pages = [(i % 190, f"http://{r.choice('aaaab')}.example/{i}", "\n".join(r.choice("mmnopqrstuvwxyz") * r.randint(1, 2) for _ in range(r.randint(0, 5)))) for i in range(200)]
+    sites = [url[7] for _, url, _ in pages]
+    lines = [[line for line in text.split("\n") if line] for _, _, text in pages]
+
+    def stays(site, line):
+        carriers = sum(s == site and line in own for s, own in zip(sites, lines))
+        return carriers < 3 or carriers <= 0.1 * sites.count(site)
+
+    expected = sorted((i, len(own), "\n".join(x for x in own if stays(s, x))) for (i, _, _), s, own in zip(pages, sites, lines))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for size in (7, 1000):
+        found = remove_boilerplate_lines(table, pages_per_part=size).collect()
+        assert sorted((x.page_id, x.n_lines, x.text) for x in found) == expected
+
+
 def test_empty_tables(spark):
     none = made.documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates(none).count() == 0
     assert remove_repeated_passages(none).count() == 0
     assert mark_contaminated(none, items).count() == 0
+    assert remove_boilerplate_lines(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert [r.contaminated for r in mark_contaminated(made.documents(spark, ["x"]), items).collect()] == [False]
