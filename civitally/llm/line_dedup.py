@@ -57,12 +57,12 @@ def remove_boilerplate_lines(
         F.collect_set("line").alias("common"), F.max("pages").alias("pages"))
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
     # each part of a large site has its own copy of the short list
-    parts = F.ceil(F.col("pages") / pages_per_part).cast("int")
+    parts = F.ceil(F.col("pages") / pages_per_part)
     large = totals.where(F.col("pages") > pages_per_part).select("site", parts.alias("parts"))  # at most one row per pages_per_part pages
-    common = common.select("site", "common", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    common = common.select("site", "common", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     own_hash = F.xxhash64("page_id", "lines")  # pages without a site meet no list and go anywhere
-    read = read.join(F.broadcast(large), "site", "left").withColumn("part", F.when(F.col("site").isNull(), own_hash.cast("int")).otherwise(
-        F.pmod(own_hash, F.coalesce("parts", F.lit(1))).cast("int")))
+    read = read.join(F.broadcast(large), "site", "left").withColumn(
+        "part", F.when(F.col("site").isNull(), own_hash).otherwise(F.pmod(own_hash, F.coalesce("parts", F.lit(1)))))
     return read.join(common, ["site", "part"], "left").withColumn("kept", kept).select(
         "page_id", "site", F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
         F.array_join("kept", "\n").alias("text"))
