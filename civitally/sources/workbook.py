@@ -1,41 +1,49 @@
 """Spreadsheet workbooks (.xlsx) as cell rows, and sheet rows in the grant-return layout.
 
-Spark has no spreadsheet source, so files are read with ``binaryFile`` and
-each file's cells are decoded inside ``mapInPandas`` with the standard
-library (an .xlsx file is a zip of XML parts).  Work is spread by file: one
-task decodes one workbook, and everything after decoding is ordinary Spark.
+An .xlsx file is a zip of XML parts, one for each sheet.  :class:`WorkbookSource`
+is a Spark data source for them.  Small files are shared out among the tasks;
+each sheet of a large file is a task of its own.  A sheet is read row by row, so a
+task holds one block of cells and, in compact form, the texts that the sheets of
+a file share.
+
 Shared strings, inline strings, cached formula values and sparse cells are
 handled; styles and formulas themselves are not read.
 """
 
 from __future__ import annotations
 
-import io
-import os
+import fnmatch
 import posixpath
 import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
+from array import array
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import IO
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from civitally.sources.schemas import GRANT_SHEETS
 
 CELL_SCHEMA = "workbook string, sheet string, row_num long, col string, value string"
+SPLIT_BYTES = 8_000_000  # a task reads about this much of zipped small files; larger files are split by sheet
+BLOCK_CELLS = 20_000
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
-def _text(el) -> str:
+def _text(el: ET.Element) -> str:
     """Plain or partly formatted text, without the reading aids that may stand beside it."""
-    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS))
+    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in el.findall(path))
 
 
 def _letters(place: int) -> str:
@@ -54,65 +62,155 @@ def _place(letters: str) -> int:
     return out
 
 
-def workbook_cells(name: str, content: bytes) -> list[tuple]:
-    """All non-empty cells of every sheet of one .xlsx file as (workbook, sheet, row, column, text)."""
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        rels = {}
-        if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")):
-                target = rel.get("Target", "")
-                rels[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        for sheet in book.find("m:sheets", _NS):
-            part = rels.get(sheet.get(_REL))
-            if not part or part not in names:
-                continue
-            root = ET.fromstring(z.read(part))
-            row_num = 0
-            for row in root.iter(f"{{{_NS['m']}}}row"):
-                row_num = int(row.get("r") or row_num + 1)  # rows and cells without a reference follow the one before
-                column = 0
-                for c in row.findall("m:c", _NS):
-                    ref = _CELL_REF.fullmatch(c.get("r", ""))
-                    column = _place(ref.group(1)) if ref else column + 1
-                    kind, v = c.get("t"), c.find("m:v", _NS)
-                    if kind == "s" and v is not None:
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        is_el = c.find("m:is", _NS)
-                        value = _text(is_el) if is_el is not None else None
-                    elif kind == "b" and v is not None:
-                        value = "TRUE" if v.text == "1" else "FALSE"
-                    else:
-                        value = v.text if v is not None else None
-                    if value:
-                        out.append((name, sheet.get("name"), row_num, _letters(column), value))
-    return out
+def _elements(part: IO[bytes], parent: str, tag: str) -> Iterator[ET.Element]:
+    """Every ``tag`` directly below ``parent``, forgotten once it has been used."""
+    holder = None
+    for event, el in ET.iterparse(part, ("start", "end")):
+        if event == "start" and el.tag == _MAIN + parent:
+            holder = el
+        elif event == "end" and el.tag == _MAIN + tag and holder is not None:
+            yield el
+            holder.clear()
+
+
+class SharedTexts:
+    """The numbered texts of a workbook, end to end in one buffer."""
+
+    def __init__(self, book: zipfile.ZipFile) -> None:
+        self.data, self.ends = bytearray(), array("q", [0])
+        if "xl/sharedStrings.xml" in book.namelist():
+            with book.open("xl/sharedStrings.xml") as part:
+                for item in _elements(part, "sst", "si"):
+                    self.data += _text(item).encode()
+                    self.ends.append(len(self.data))
+
+    def __getitem__(self, number: int) -> str:
+        return self.data[self.ends[number] : self.ends[number + 1]].decode()
+
+
+def sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """Name and zip part of every sheet, in the workbook's order."""
+    names, targets = set(book.namelist()), {}
+    if "xl/_rels/workbook.xml.rels" in names:
+        for rel in ET.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+            target = rel.get("Target", "")
+            targets[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
+    sheets = ET.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}sheets")
+    return [(s.get("name"), targets[s.get(_REL)]) for s in sheets if targets.get(s.get(_REL)) in names]
+
+
+def sheet_cells(part: IO[bytes], shared: SharedTexts) -> Iterator[tuple[int, str, str]]:
+    """Row number, column letters and text of every cell that holds something."""
+    row_num = 0
+    for row in _elements(part, "sheetData", "row"):
+        row_num = int(row.get("r") or row_num + 1)  # rows and cells without a reference follow the one before
+        column = 0
+        for c in row.findall(f"{_MAIN}c"):
+            ref = _CELL_REF.fullmatch(c.get("r", ""))
+            column = _place(ref.group(1)) if ref else column + 1
+            kind, v = c.get("t"), c.find(f"{_MAIN}v")
+            if kind == "s" and v is not None:
+                value = shared[int(v.text)]
+            elif kind == "inlineStr":
+                inline = c.find(f"{_MAIN}is")
+                value = _text(inline) if inline is not None else None
+            elif kind == "b" and v is not None:
+                value = "TRUE" if v.text == "1" else "FALSE"
+            else:
+                value = v.text if v is not None else None
+            if value:
+                yield row_num, _letters(column), value
+
+
+@dataclass
+class Sheets(InputPartition):
+    """What one task reads: files, each with the zip part of one sheet or None for all sheets."""
+
+    files: list[tuple[str, str | None]]
+
+
+class WorkbookReader(DataSourceReader):
+    def __init__(self, path: str, pattern: str, tasks: int, split_bytes: int) -> None:
+        self.path, self.pattern, self.tasks, self.split_bytes = path, pattern, tasks, split_bytes
+
+    def partitions(self) -> list[InputPartition]:
+        system, path = fs.FileSystem.from_uri(self.path)
+        found = system.get_file_info(path)
+        if found.type == fs.FileType.NotFound:
+            raise FileNotFoundError(self.path)
+        listed = [found] if found.is_file else system.get_file_info(fs.FileSelector(path))
+        files = sorted((f for f in listed if f.is_file and f.base_name[0] not in "._" and fnmatch.fnmatchcase(f.base_name, self.pattern)),
+                       key=lambda f: f.path)
+        large = [f.path for f in files if f.size > self.split_bytes]
+        small = [f for f in files if f.size <= self.split_bytes]
+        out: list[InputPartition] = []
+        for file in large:
+            with system.open_input_file(file) as content, zipfile.ZipFile(content) as book:
+                out += [Sheets([(file, part)]) for _, part in sheet_parts(book)]
+        share = min(self.split_bytes, sum(f.size for f in small) / self.tasks)
+        task, size = [], 0
+        for file in small:
+            task.append((file.path, None))
+            size += file.size
+            if size >= share:
+                out.append(Sheets(task))
+                task, size = [], 0
+        return out + ([Sheets(task)] if task else [])
+
+    def read(self, partition: Sheets | None) -> Iterator[pa.RecordBatch]:
+        system, _ = fs.FileSystem.from_uri(self.path)
+        for file, only in partition.files if partition else []:
+            with system.open_input_file(file) as content, zipfile.ZipFile(content) as book:
+                shared = SharedTexts(book)
+                for sheet, part in sheet_parts(book):
+                    if only in (None, part):
+                        with book.open(part) as rows:
+                            yield from _batches(posixpath.basename(file), sheet, sheet_cells(rows, shared))
+
+
+def _batches(workbook: str, sheet: str, cells: Iterator[tuple[int, str, str]]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("workbook", pa.string()), ("sheet", pa.string()), ("row_num", pa.int64()), ("col", pa.string()), ("value", pa.string())])
+    block: list[tuple[int, str, str]] = []
+    for cell in cells:
+        block.append(cell)
+        if len(block) == BLOCK_CELLS:
+            yield pa.RecordBatch.from_arrays([[workbook] * len(block), [sheet] * len(block), *map(list, zip(*block))], schema=schema)
+            block = []
+    if block:
+        yield pa.RecordBatch.from_arrays([[workbook] * len(block), [sheet] * len(block), *map(list, zip(*block))], schema=schema)
+
+
+class WorkbookSource(DataSource):
+    """``spark.read.format("xlsx")``: one row per cell that holds something.
+
+    Options: ``glob`` (file names, default ``*.xlsx``), ``tasks`` (how many tasks
+    small files are spread over at least) and ``splitBytes`` (see ``SPLIT_BYTES``).
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "xlsx"
 
+    def schema(self) -> str:
+        return CELL_SCHEMA
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(workbook_cells(os.path.basename(path), bytes(content)))
-        yield pd.DataFrame(rows, columns=["workbook", "sheet", "row_num", "col", "value"])
+    def reader(self, schema) -> WorkbookReader:
+        option = self.options.get
+        return WorkbookReader(option("path"), option("glob", "*.xlsx"), int(option("tasks", "1")), int(option("splitBytes", str(SPLIT_BYTES))))
 
 
-def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Cell rows of every workbook under ``path`` (one task per file).
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Cell rows of every workbook in the folder (or the one file) ``path``, on any file system that Arrow can open.
 
-    The decoder is shipped to the Python workers by value, so executors need
-    only the standard library and pandas, not this package.
+    A file that is no readable workbook fails the job.  The source is shipped to
+    the Python workers by value, so executors need pyarrow but not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+    spark.dataSource.register(WorkbookSource)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    options = {"glob": glob, "tasks": spark.sparkContext.defaultParallelism, "splitBytes": split_bytes}
+    return spark.read.format("xlsx").options(**options).load(full)
 
 
 def sheet_rows(cells: DataFrame, columns: Sequence[str] | None = None, header_row: int = 1) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 from civitally.plans import grants, publish
-from civitally.sources.workbook import read_grant_workbooks, scan_workbooks
+from civitally.sources.workbook import WorkbookReader, read_grant_workbooks, scan_workbooks
 
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -35,12 +36,12 @@ SHEET2 = """<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 
 
-def make_workbook(path):
+def make_workbook(path, first_sheet=SHEET1):
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("xl/workbook.xml", WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", SHARED)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET1)
+        z.writestr("xl/worksheets/sheet1.xml", first_sheet)
         z.writestr("xl/worksheets/sheet2.xml", SHEET2)
 
 
@@ -57,6 +58,30 @@ def test_cells_and_rows(spark):
     assert totals == {("spark", 2): 13.0, ("spark", 4): 2.5, ("kindle", 2): 1.0}
 
 
+def test_large_files_are_split_by_sheet(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("a.xlsx", "b.xlsx", "notes.txt", ".hidden.xlsx"):
+        make_workbook(os.path.join(folder, name))
+    together, apart = scan_workbooks(spark, folder), scan_workbooks(spark, folder, split_bytes=10)
+    assert apart.rdd.getNumPartitions() == 4  # two sheets of two files
+    assert sorted(apart.collect()) == sorted(together.collect())
+    assert {r.workbook for r in together.select("workbook").distinct().collect()} == {"a.xlsx", "b.xlsx"}
+    assert scan_workbooks(spark, os.path.join(folder, "b.xlsx")).count() == together.count() // 2
+    assert scan_workbooks(spark, tempfile.mkdtemp(prefix="run-")).count() == 0
+
+
+def test_a_large_sheet_is_read_in_little_memory():
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "large.xlsx")
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="C{i}" t="s"><v>{i % 7}</v></c></row>' for i in range(1, 100_001))
+    make_workbook(path, SHEET1.split("<sheetData>")[0] + f"<sheetData>{rows}</sheetData></worksheet>")
+    reader = WorkbookReader(path, "*", 1, 10)
+    tracemalloc.start()
+    cells = sum(batch.num_rows for part in reader.partitions() for batch in reader.read(part))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cells == 200_000 + 6 and peak < 30_000_000
+
+
 def test_publish_from_files(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     make_workbook(os.path.join(folder, "returns_a.xlsx"))
@@ -69,7 +94,7 @@ def test_publish_from_files(spark):
         ("strand", "project", "AGE - APPLIED", "18 - 24", "first_total", 13.0),
         ("strand", "project", "AGE - APPLIED", "18 - 24", "third_total", 1.0),
         ("strand", "project", "AGE - APPLIED", "18 - 24", "strand_total", 14.0)}
-    assert spark.read.option("header", True).csv(os.path.join(out, "strand_summaries")).count() == 2
+    assert spark.read.option("header", True).csv(os.path.join(out, "strand_summaries", "data")).count() == 2
 
 
 def test_round_comparison(spark):
