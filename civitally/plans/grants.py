@@ -287,13 +287,14 @@ def metric_pivot_wide(totals: DataFrame) -> DataFrame:
     """Wide theme tables: a column per metric (sanitised name) and ``row_total``.
 
     Metric names are found first (one small aggregate to the driver); names
-    that collide once case is ignored get a numbered suffix, and metrics whose
-    sanitised names are equal are added up.
+    that collide with each other or with the table's own columns, once case is
+    ignored, get a numbered suffix, and metrics whose sanitised names are equal
+    are added up.
     """
     table = theme_tables(totals)
     metrics = [r[0] for r in table.select("metric").where(F.col("metric").isNotNull()).distinct()
                .orderBy("metric").collect()]
-    seen: dict[str, int] = {}
+    seen = dict.fromkeys(["workbook", "programme", "theme", "theme_slug", "row_total"], 1)
     aliases = []
     for m in metrics:
         n = seen.get(m.lower(), 0) + 1

@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.formatting import animated_label
 from civitally.functions.text import diversity_slug, theme_slug
+from civitally.operators.reshape import transpose_metrics
 from civitally.plans import activity, festival, grants, press
 from civitally.session import checkpoint_root, job_folder
 from civitally.sources import schemas
@@ -283,3 +285,12 @@ def festival_files_publish(spark: SparkSession, input_dir: str, output_dir: str,
     for name, df in reports.items():
         PublishedTables(os.path.join(output_dir, name)).publish(df)
     return headline_figures(reports)
+
+
+def headline_row(*figures: DataFrame) -> DataFrame:
+    """Tables of (title, value) rows as one row with a column per title, as a headline banner reads them."""
+    return transpose_metrics(reduce(DataFrame.unionByName, [f.select("title", F.col("value").cast("double")) for f in figures]))
+
+
+def run_festival_headline_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headline_row(festival.run_volunteer_headlines(spark, data_dir), press.run_media_headlines(spark, data_dir))

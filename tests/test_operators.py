@@ -21,6 +21,17 @@ def test_pivot_mean_rounded_and_total(spark):
     assert got == {"a": (2, 6), "b": (4, 6)}
 
 
+def test_wide_tables_have_a_column_for_every_metric(spark):
+    from civitally.plans.grants import metric_pivot_wide
+
+    rows = [("w", "spark", 1, "REACH", "Audience", 2.0), ("w", "spark", 2, "REACH", "theme", 3.0), ("w", "spark", 3, "REACH", "audience", 1.4),
+            ("x", "kindle", 1, "REACH", "Audience", 5.0), ("x", "kindle", 2, "REACH", "Row_total", None)]
+    df = spark.createDataFrame(rows, "workbook string, programme string, row_num long, theme string, metric string, total double")
+    wide = metric_pivot_wide(df)
+    assert wide.columns == ["workbook", "programme", "theme", "theme_slug", "Audience", "Row_total__2", "audience__2", "theme__2", "row_total"]
+    assert {r[0]: r[4:] for r in wide.collect()} == {"w": (2, None, 1, 3, 6), "x": (5, None, None, None, 5)}
+
+
 def test_pairing(spark):
     rows = [("x", "APPLIED", 5.9), ("y", "APPLIED", 2.0), ("x", "FUNDED", 1.0), ("z", "FUNDED", 3.0)]
     df = spark.createDataFrame(rows, "metric string, stage string, total double")

@@ -194,3 +194,9 @@ def test_release_pickup_equals_comparing_all(spark, sf001):
         found = [a for w, a in articles if w and 5 * len(w & own) >= 3 * len(w | own) and a.news_date >= release.news_date]
         reach = sum(a.audience_reach or 0 for a in found if a.audience_reach == a.audience_reach)
         assert got[release.article_id] == (len(found), len({a.outlet for a in found}), min((a.news_date for a in found), default=None), pytest.approx(reach))
+
+
+def test_headlines_in_one_row(spark, sf001):
+    row = publish.run_festival_headline_row(spark, sf001).collect()
+    titled = festival.run_volunteer_headlines(spark, sf001).collect() + press.run_media_headlines(spark, sf001).collect()
+    assert [r.asDict() for r in row] == [{r["title"]: float(r["value"]) for r in titled}]
