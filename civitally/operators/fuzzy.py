@@ -33,13 +33,17 @@ def rarest_pieces(forms: DataFrame, threshold: float) -> DataFrame:
     """Index of distinct texts ``forms(f, ...)``: a row for each of the rarest pieces that a close text must share.
 
     Repeats of a piece inside a text are numbered and count as different pieces.
+    The distinct texts are checkpointed, since they are cut twice and may come from
+    far more rows.
     """
     if threshold < 70:
         raise ValueError("below a threshold of 70, close texts may have no piece in common")
+    checkpoint_root(forms.sparkSession)
+    forms = forms.distinct().checkpoint()
     edits = f"int(floor(floor(length(f) * 100D / {threshold} + 1e-9) * (100 - {threshold}) / 100 + 1e-9))"
     cut = forms.withColumn("_cut", F.expr("transform(sequence(1, length(f) + 2), i -> substring(concat('^^', f, '$$'), i, 3))"))
-    numbered = cut.withColumn("_cut", F.expr(
-        "transform(_cut, (p, i) -> concat(p, size(filter(slice(_cut, 1, i), earlier -> earlier = p))))"))
+    numbered = cut.withColumn("_cut", F.sort_array("_cut")).withColumn("_cut", F.expr(
+        "transform(_cut, (p, i) -> concat(p, i + 1 - array_position(_cut, p)))"))
     return rarest_members(numbered, "_cut", f"3 * {edits} + 1")
 
 
@@ -53,7 +57,7 @@ def scored_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     def forms(df: DataFrame, prefix: str, on_left: bool) -> DataFrame:
         both = F.explode(F.array(F.struct(F.lit("form").alias("kind"), F.col(f"{prefix}form").alias("f")),
                                  F.struct(F.lit("sorted").alias("kind"), F.col(f"{prefix}sorted").alias("f"))))
-        return df.where(F.col(f"{prefix}len") > 0).select(both.alias("_b")).select("_b.*", F.lit(on_left).alias("on_left")).distinct()
+        return df.where(F.col(f"{prefix}len") > 0).select(both.alias("_b")).select("_b.*", F.lit(on_left).alias("on_left"))
 
     index = rarest_pieces(forms(left, "l_", True).unionByName(forms(right, "r_", False)), threshold)
     ours = index.where("on_left").select("kind", "piece", F.col("f").alias("_l"))
@@ -124,7 +128,7 @@ def close_form_pairs(forms: DataFrame, threshold: int = 90, kind: str | None = N
     families of strings).
     """
     keys = [kind] if kind else []
-    index = rarest_pieces(forms.select(*keys, "f").where(F.length("f") > 0).distinct(), threshold)
+    index = rarest_pieces(forms.select(*keys, "f").where(F.length("f") > 0), threshold)
     met = index.withColumnRenamed("f", "a").join(index.withColumnRenamed("f", "b"), [*keys, "piece"]).where("a < b").select(*keys, "a", "b").distinct()
     return met.where(pair_score("a", "b") >= threshold)
 
@@ -142,7 +146,7 @@ def similarity_clusters(labels: DataFrame, label: str = "label", threshold: int
     from civitally.operators.graph import connected_components
 
     checkpoint_root(labels.sparkSession)
-    nodes = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_")
+    nodes = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct(), label, "l_").checkpoint()
     linked = nodes.where(F.col("l_len") > 0)
     both_kinds = linked.select(F.lit("plain").alias("kind"), F.col("l_form").alias("f")).unionByName(
         linked.select(F.lit("sorted").alias("kind"), F.col("l_sorted").alias("f")))

@@ -13,7 +13,8 @@ def rarest_members(sets: DataFrame, members: str, n: str) -> DataFrame:
     most ``n - 1`` of each other's members, their rows have a piece in common.
     """
     others = [c for c in sets.columns if c != members]
-    single = sets.select(*others, F.explode(members).alias("piece"))
+    # Outer, since Spark would otherwise look for empty sets beforehand, and make every row's members again for that.
+    single = sets.select(*others, F.explode_outer(members).alias("piece")).where(F.col("piece").isNotNull())
     often = single.groupBy("piece").agg(F.count(F.lit(1)).alias("_n"))
     ordered = single.join(often, "piece").groupBy(*others).agg(F.array_sort(F.collect_list(F.struct("_n", "piece"))).alias("_all"))
     return ordered.select(*others, F.explode(F.expr(f"slice(_all, 1, {n}).piece")).alias("piece"))
