@@ -11,10 +11,14 @@ def rarest_members(sets: DataFrame, members: str, n: str) -> DataFrame:
 
     Members are ordered by the number of sets that hold them.  If two sets lack at
     most ``n - 1`` of each other's members, their rows have a piece in common.
+
+    A few thousand rows can meet in millions of pairs, so the rows are spread over
+    a stated number of tasks: Spark would merge them into one by their size.
     """
     others = [c for c in sets.columns if c != members]
     # Outer, since Spark would otherwise look for empty sets beforehand, and make every row's members again for that.
     single = sets.select(*others, F.explode_outer(members).alias("piece")).where(F.col("piece").isNotNull())
     often = single.groupBy("piece").agg(F.count(F.lit(1)).alias("_n"))
     ordered = single.join(often, "piece").groupBy(*others).agg(F.array_sort(F.collect_list(F.struct("_n", "piece"))).alias("_all"))
-    return ordered.select(*others, F.explode(F.expr(f"slice(_all, 1, {n}).piece")).alias("piece"))
+    rarest = ordered.select(*others, F.explode(F.expr(f"slice(_all, 1, {n}).piece")).alias("piece"))
+    return rarest.repartition(4 * sets.sparkSession.sparkContext.defaultParallelism, "piece")

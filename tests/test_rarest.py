@@ -13,3 +13,7 @@ def test_members_are_not_made_again_to_look_for_empty_sets(spark):
     df = _pieces(spark)
     assert {tuple(r) for r in df.collect()} == {("abcd", "d"), ("abcd", "a"), ("abcx", "x"), ("abcx", "a")}
     assert "size(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_few_rows_are_spread_over_all_tasks(spark):
+    assert _pieces(spark).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
