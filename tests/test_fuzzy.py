@@ -200,3 +200,12 @@ def test_near_duplicate_headlines(spark):
     assert set(got) == {1, 2, 3, 4}
     assert got[1][0] == got[2][0] == got[3][0] and got[1][1] == 3
     assert got[4] != got[1] and got[4][1] == 1
+
+
+def test_headlines_are_split_once_for_all_their_readings(spark):
+    from civitally.plans.press import _readings
+
+    df = spark.createDataFrame([("1", "a choir opens the new theatre")], "id string, headline string")
+    readings = _readings(df, "headline", 0.1)
+    assert readings.count() == 2  # whole, and without 'a'
+    assert readings._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
