@@ -91,13 +91,16 @@ def best_labels_per_reference(
 ) -> DataFrame:
     """For each group and each reference row, the best label of the group scoring at least ``threshold``.
 
-    Ties go to the smallest label.  Distinct labels are scored once per group;
-    reference rows with no label at or above the threshold give no row.
+    Ties go to the smallest label.  Distinct labels are scored once, however many
+    groups have them; reference rows with no label at or above the threshold give
+    no row.
     """
-    left = with_forms(labels.select(*group_cols, label).where(F.col(label).isNotNull()).distinct(), label, "l_")
+    checkpoint_root(labels.sparkSession)
+    named = labels.select(*group_cols, label).where(F.col(label).isNotNull())
+    left = with_forms(named.select(label).distinct().checkpoint(), label, "l_")
     right = with_forms(reference.select(ref_key, ref_label), ref_label, "r_")
-    pairs = scored_pairs(left, right, threshold)
-    return _best_by(pairs, [*group_cols, ref_key], label, [label])
+    close = scored_pairs(left, right, threshold).groupBy(label, ref_key).agg(F.max("score").alias("score")).checkpoint()
+    return _best_by(named.join(close, label), [*group_cols, ref_key], label, [label])
 
 
 def nearest_reference(labels: DataFrame, label: str, reference: DataFrame, ref_key: str, ref_label: str) -> DataFrame:

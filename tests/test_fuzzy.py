@@ -209,3 +209,11 @@ def test_headlines_are_split_once_for_all_their_readings(spark):
     readings = _readings(df, "headline", 0.1)
     assert readings.count() == 2  # whole, and without 'a'
     assert readings._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_a_label_of_many_groups_is_scored_once(spark):
+    groups = spark.range(500).select(F.col("id").alias("g"), F.explode(F.array(F.lit("Ashton"), F.lit("Ashtons East"))).alias("label"))
+    wards = spark.createDataFrame([("W1", "Ashton"), ("W2", "Ashton East")], "code string, name string")
+    best = best_labels_per_reference(groups, ["g"], "label", wards, "code", "name")
+    assert best.groupBy("code", "label").count().orderBy("code").collect() == [("W1", "Ashton", 500), ("W2", "Ashtons East", 500)]
+    assert "levenshtein" not in best._jdf.queryExecution().optimizedPlan().toString()  # no longer part of the groups' rows
