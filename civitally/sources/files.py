@@ -13,6 +13,10 @@ from civitally.sources.schemas import HEX_CELL
 
 UNREADABLE = "unreadable_row"
 
+# In mounted folders (file:) Hadoop would put a checksum file beside each file and start a process for each one's
+# permissions, which takes far longer than writing a small table.  Other stores ignore these settings.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def csv_reader(spark: SparkSession, schema: StructType, sep: str = ",") -> DataFrameReader:
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"') \
@@ -44,12 +48,13 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     """Replace ``path`` with headered CSV, every field quoted; one folder per partition value.
 
     Groups with no rows produce no folder.  A group is written by one task as one
-    file; groups are spread over as many tasks as the cluster runs at once.
+    file; groups are spread over as many tasks as the cluster runs at once, by their
+    first two columns, so that each folder at that depth is made and moved once.
     """
     if partition_by:
         # A stated number of tasks, since Spark would merge small ones and leave all files to a few.
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"') \
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in partition_by[:2]])
+    writer = df.write.mode("overwrite").options(**PLAIN_FILES).option("header", True).option("quoteAll", True).option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if partition_by:

@@ -200,3 +200,13 @@ def test_headlines_in_one_row(spark, sf001):
     row = publish.run_festival_headline_row(spark, sf001).collect()
     titled = festival.run_volunteer_headlines(spark, sf001).collect() + press.run_media_headlines(spark, sf001).collect()
     assert [r.asDict() for r in row] == [{r["title"]: float(r["value"]) for r in titled}]
+
+
+def test_grouped_tables_have_one_file_per_group_and_no_checksum_files(spark, tmp_path):
+    from civitally.sources.files import write_csv
+
+    df = spark.range(40).selectExpr("id % 2 as a", "id % 4 as b", "id % 8 as c", "id")
+    write_csv(df, str(tmp_path / "out"), ["a", "b", "c"])
+    names = [p.name for p in (tmp_path / "out").glob("a=*/b=*/c=*/*")]
+    assert len(names) == 8 and all(n.endswith(".csv") and not n.startswith(".") for n in names)
+    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 40
