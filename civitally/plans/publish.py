@@ -142,14 +142,14 @@ def grant_corrections_publish(sheets: DataFrame, redeliveries: DataFrame, wards:
     """
     spark = sheets.sparkSession
     checkpoint_root(spark)
-    newest = redeliveries.groupBy("workbook").agg(F.max("delivery").alias("delivery"))
+    newest = redeliveries.groupBy("workbook").agg(F.max("delivery").alias("delivery")).checkpoint()
     corrected = redeliveries.join(newest, ["workbook", "delivery"], "left_semi")
+    replaced = sheets.join(newest, "workbook", "left_semi")
     applied = ChangeLog(os.path.join(output_dir, "applied_deliveries"), ["workbook"], order="delivery")
     if not applied.exists(spark):
-        _publish_grant_tables(grant_tables(grants.metric_totals(sheets), wards), output_dir)
-    before = {name: df.checkpoint() for name, df in grant_tables(
-        grants.metric_totals(sheets.join(newest, "workbook", "left_semi")), wards).items()}
-    after = {name: df.checkpoint() for name, df in grant_tables(grants.metric_totals(corrected), wards).items()}
+        _publish_grant_tables(grant_tables(grants.metric_totals(sheets).checkpoint(), wards), output_dir)
+    before = {name: df.checkpoint() for name, df in grant_tables(grants.metric_totals(replaced).checkpoint(), wards).items()}
+    after = {name: df.checkpoint() for name, df in grant_tables(grants.metric_totals(corrected).checkpoint(), wards).items()}
 
     known = applied.read(spark, newest.schema).withColumnRenamed("delivery", "_applied")
     new = newest.join(known, "workbook", "left").where(F.col("_applied").isNull() | (F.col("delivery") > F.col("_applied"))).drop("_applied").checkpoint()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -13,10 +18,13 @@ from civitally.sources.schemas import HEX_CELL
 
 UNREADABLE = "unreadable_row"
 
-# In mounted folders (file:) Hadoop would put a checksum file beside each file and start a process for each one's
-# permissions, which takes far longer than writing a small table.  Other stores ignore these settings.
+# In mounted folders (file:) Hadoop would put a checksum file beside each file.  Other stores ignore these settings.
 PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# How fields are written: all quoted, white space as it is.
+FIELDS = {"quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+          "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def csv_reader(spark: SparkSession, schema: StructType, sep: str = ",") -> DataFrameReader:
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"') \
@@ -48,18 +56,61 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     """Replace ``path`` with headered CSV, every field quoted; one folder per partition value.
 
     Groups with no rows produce no folder.  A group is written by one task as one
-    file; groups are spread over as many tasks as the cluster runs at once, by their
-    first two columns, so that each folder at that depth is made and moved once.
+    file; groups are spread over as many tasks as the cluster runs at once.
     """
-    if partition_by:
+    writer = df.write.mode("overwrite").options(**PLAIN_FILES, **FIELDS).option("header", True)
+    if not partition_by:
+        writer.csv(path)
+        return
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    target = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    if target.getScheme() == "file":
+        unfinished = df.limit(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unfinished.partitionBy(*partition_by).csv(path)
+        _write_mounted_groups(df, target.getPath(), partition_by)
+        open(os.path.join(target.getPath(), "_SUCCESS"), "wb").close()
+    else:
         # A stated number of tasks, since Spark would merge small ones and leave all files to a few.
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in partition_by[:2]])
-    writer = df.write.mode("overwrite").options(**PLAIN_FILES).option("header", True).option("quoteAll", True).option("escape", '"') \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+        spread = df.repartition(context.defaultParallelism, *[F.col(c) for c in partition_by[:2]])
+        spread.write.mode("overwrite").options(**FIELDS).option("header", True).partitionBy(*partition_by).csv(path)
+
+
+def _write_mounted_groups(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+    """Write each group below the mounted folder ``root``, laid out as ``partitionBy`` does.
+
+    Hadoop starts a process for the permissions of each folder and file that it makes
+    there, which takes far longer than writing a small table.  So Spark makes the lines
+    and sorts them by group, and each task writes its groups one after the other.  A file
+    gets its name when it is whole; a repeated task writes the same file again.
+    """
+    names = list(partition_by)
+    fields = df.drop(*names).columns
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in fields)
+    keys = [F.col(c).cast("string").alias(f"key{i}") for i, c in enumerate(names)]
+    lines = df.select(*keys, F.to_csv(F.struct(*[F.col(f"`{c}`") for c in fields]), FIELDS).alias("line"))
+    by = [f"key{i}" for i in range(len(names))]
+
+    def folder_of(key: tuple) -> str:
+        values = [re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", v) if v else "__HIVE_DEFAULT_PARTITION__" for v in key]
+        return os.path.join(root, *[f"{n}={v}" for n, v in zip(names, values)])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        written = 0
+        for key, group in groupby(rows, lambda row: row[:-1]):
+            folder = folder_of(key)
+            os.makedirs(folder, exist_ok=True)
+            begun = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(begun, "w", encoding="utf-8", newline="") as out:
+                out.write(header + "\n")
+                out.writelines(row[-1] + "\n" for row in group)
+            os.replace(begun, os.path.join(folder, "part-00000.csv"))
+            written += 1
+        yield pa.RecordBatch.from_pydict({"files": [written]})
+
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    lines.repartition(tasks, *by).sortWithinPartitions(*by).mapInArrow(write, "files long").agg(F.sum("files")).collect()
 
 
 def scan_keyed_layouts(spark: SparkSession, path: str) -> DataFrame:

@@ -210,3 +210,23 @@ def test_grouped_tables_have_one_file_per_group_and_no_checksum_files(spark, tmp
     names = [p.name for p in (tmp_path / "out").glob("a=*/b=*/c=*/*")]
     assert len(names) == 8 and all(n.endswith(".csv") and not n.startswith(".") for n in names)
     assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 40
+
+
+def test_grouped_tables_keep_odd_names_and_start_no_processes(spark, tmp_path):
+    """Groups named with characters that paths cannot hold are read back as they were; making their files starts no process for each."""
+    from civitally.sources.files import write_csv
+
+    def started():  # processes and threads since the machine started
+        return int(re.search(r"^processes (\d+)", open("/proc/stat").read(), re.M)[1])
+
+    names = ["a/b", "50%", "x=y", "é ü", 'say "hi"', None]
+    df = spark.range(600).select(F.get(F.array(*[F.lit(n) for n in names]), F.col("id") % 6).cast("string").alias("name"),
+                                 (F.col("id") % 100).alias("part"), F.lit(' 1, "2" ').alias("text"), "id")
+    write_csv(df.limit(1), str(tmp_path / "out"), ["name", "part"])
+    before = started()
+    write_csv(df, str(tmp_path / "out"), ["name", "part"])
+    assert started() - before < 600
+    assert len(list((tmp_path / "out").glob("name=*/part=*/*.csv"))) == df.select("name", "part").distinct().count()
+    schema = "text string, id long, name string, part long"
+    written = spark.read.schema(schema).csv(str(tmp_path / "out"), header=True, escape='"')
+    assert rows_of(written.select(df.columns).toPandas()) == rows_of(df.toPandas())
