@@ -40,10 +40,10 @@ def grant_returns_publish(spark: SparkSession, input_dir: str, output_dir: str)
     """Theme tables, ward tables and strand summaries written per workbook, programme (or strand) and theme slug."""
     sheets = read_table(spark, input_dir, "grant_sheets")
     wards = read_table(spark, input_dir, "wards")
-    totals = grants.metric_totals(sheets)
 
     checkpoint_root(spark)
-    # Each output is materialised once, then written and counted from the checkpoint.
+    # Cells are cleaned once; each output is materialised once, then written and counted from the checkpoint.
+    totals = grants.metric_totals(sheets).checkpoint()
     themes = grants.theme_tables(totals).checkpoint()
     ward_tab = grants.ward_tables(totals, wards).withColumn("theme_slug", theme_slug("metric")).checkpoint()
     strands = grants.strand_summary(totals).checkpoint()
