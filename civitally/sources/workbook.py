@@ -21,14 +21,15 @@ import xml.etree.ElementTree as ET
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import IO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from civitally.sources.schemas import GRANT_SHEETS
 
@@ -130,8 +131,9 @@ class Sheets(InputPartition):
 
 
 class WorkbookReader(DataSourceReader):
-    def __init__(self, path: str, pattern: str, tasks: int, split_bytes: int) -> None:
+    def __init__(self, path: str, pattern: str, tasks: int, split_bytes: int, header: int = 0, columns: Sequence[str] = ()) -> None:
         self.path, self.pattern, self.tasks, self.split_bytes = path, pattern, tasks, split_bytes
+        self.header, self.columns = header, list(columns)
 
     def partitions(self) -> list[InputPartition]:
         system, path = fs.FileSystem.from_uri(self.path)
@@ -165,7 +167,11 @@ class WorkbookReader(DataSourceReader):
                 for sheet, part in sheet_parts(book):
                     if only in (None, part):
                         with book.open(part) as rows:
-                            yield from _batches(posixpath.basename(file), sheet, sheet_cells(rows, shared))
+                            cells = sheet_cells(rows, shared)
+                            if self.header:
+                                yield from _row_batches(posixpath.basename(file), sheet, named_rows(cells, self.header, self.columns), self.columns)
+                            else:
+                                yield from _batches(posixpath.basename(file), sheet, cells)
 
 
 def _batches(workbook: str, sheet: str, cells: Iterator[tuple[int, str, str]]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +186,35 @@ def _batches(workbook: str, sheet: str, cells: Iterator[tuple[int, str, str]]) -
         yield pa.RecordBatch.from_arrays([[workbook] * len(block), [sheet] * len(block), *map(list, zip(*block))], schema=schema)
 
 
+def named_rows(cells: Iterator[tuple[int, str, str]], header: int, columns: Sequence[str]) -> Iterator[tuple]:
+    """Row number and the texts below the header's ``columns`` of every other row that holds something.
+
+    Of several cells below the same name the greatest text counts; columns that the header lacks are null.
+    """
+    names: dict[str, str] = {}
+    for row_num, row in groupby(cells, lambda cell: cell[0]):
+        if row_num == header:
+            names = {letters: value.strip(" ") for _, letters, value in row}
+            continue
+        found: dict[str | None, str] = {}
+        for _, letters, value in row:
+            name = names.get(letters)
+            found[name] = max(value, found.get(name, ""))
+        yield row_num, *[found.get(c) for c in columns]
+
+
+def _row_batches(workbook: str, sheet: str, rows: Iterator[tuple], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("workbook", pa.string()), ("sheet", pa.string()), ("row_num", pa.int64()), *[(c, pa.string()) for c in columns]])
+    while block := list(islice(rows, max(1, BLOCK_CELLS // (len(columns) + 1)))):
+        yield pa.RecordBatch.from_arrays([[workbook] * len(block), [sheet] * len(block), *map(list, zip(*block))], schema=schema)
+
+
 class WorkbookSource(DataSource):
     """``spark.read.format("xlsx")``: one row per cell that holds something.
 
-    Options: ``glob`` (file names, default ``*.xlsx``), ``tasks`` (how many tasks
+    With the option ``header`` (the number of the header row, which comes before the
+    others) and a schema of ``workbook``, ``sheet``, ``row_num`` and text columns, it
+    gives one row per spreadsheet row instead.  Other options: ``glob`` (file names, default ``*.xlsx``), ``tasks`` (how many tasks
     small files are spread over at least) and ``splitBytes`` (see ``SPLIT_BYTES``).
     """
 
@@ -196,12 +227,16 @@ class WorkbookSource(DataSource):
 
     def reader(self, schema) -> WorkbookReader:
         option = self.options.get
-        return WorkbookReader(option("path"), option("glob", "*.xlsx"), int(option("tasks", "1")), int(option("splitBytes", str(SPLIT_BYTES))))
+        return WorkbookReader(option("path"), option("glob", "*.xlsx"), int(option("tasks", "1")), int(option("splitBytes", str(SPLIT_BYTES))),
+                              int(option("header", "0")), schema.fieldNames()[3:])
 
 
-def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", split_bytes: int = SPLIT_BYTES,
+                   header: int = 0, schema: StructType | None = None) -> DataFrame:
     """Cell rows of every workbook in the folder (or the one file) ``path``, on any file system that Arrow can open.
 
+    With ``header`` and ``schema``, spreadsheet rows with columns named by that row.
+
     A file that is no readable workbook fails the job.  The source is shipped to
     the Python workers by value, so executors need pyarrow but not this package.
     """
@@ -209,24 +244,13 @@ def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", split_b
     spark.dataSource.register(WorkbookSource)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    options = {"glob": glob, "tasks": spark.sparkContext.defaultParallelism, "splitBytes": split_bytes}
-    return spark.read.format("xlsx").options(**options).load(full)
+    options = {"glob": glob, "tasks": spark.sparkContext.defaultParallelism, "splitBytes": split_bytes, "header": header}
+    return spark.read.format("xlsx").options(**options).load(full, schema=schema or CELL_SCHEMA)
 
 
-def sheet_rows(cells: DataFrame, columns: Sequence[str] | None = None, header_row: int = 1) -> DataFrame:
-    """Cell rows to one row per spreadsheet row, columns named by the header row (explicit names, all text).
+def read_grant_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Grant-return workbooks in a folder as rows of the grant sheet layout.
 
-    Rows other than the header are kept whether or not they hold values in
-    the named columns; columns missing from a sheet are null.
+    Each sheet is read once and its rows leave the reader whole, so no cells are shuffled.
     """
-    columns = list(columns or [f.name for f in GRANT_SHEETS.fields if f.name not in ("workbook", "sheet", "row_num")])
-    header = cells.where(F.col("row_num") == header_row).select(
-        "workbook", "sheet", "col", F.trim("value").alias("_name"))
-    body = cells.where(F.col("row_num") != header_row).join(header, ["workbook", "sheet", "col"], "left")
-    return body.groupBy("workbook", "sheet", "row_num").agg(
-        *[F.max(F.when(F.col("_name") == c, F.col("value"))).alias(c) for c in columns])
-
-
-def read_grant_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Grant-return workbooks in a folder as rows of the grant sheet layout."""
-    return sheet_rows(scan_workbooks(spark, path)).select(*GRANT_SHEETS.fieldNames())
+    return scan_workbooks(spark, path, header=1, schema=GRANT_SHEETS)

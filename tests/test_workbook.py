@@ -6,7 +6,7 @@ import tracemalloc
 import zipfile
 
 from civitally.plans import grants, publish
-from civitally.sources.workbook import WorkbookReader, read_grant_workbooks, scan_workbooks
+from civitally.sources.workbook import WorkbookReader, named_rows, read_grant_workbooks, scan_workbooks
 
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -58,6 +58,15 @@ def test_cells_and_rows(spark):
     assert totals == {("spark", 2): 13.0, ("spark", 4): 2.5, ("kindle", 2): 1.0}
 
 
+def test_rows_leave_the_reader_whole(spark):
+    """No cells are shuffled, and of cells below the same name the greatest text counts."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    make_workbook(os.path.join(folder, "book.xlsx"))
+    assert "Exchange" not in read_grant_workbooks(spark, folder)._jdf.queryExecution().toString()
+    cells = [(1, "A", " X "), (1, "B", "X"), (1, "C", "Y"), (2, "A", "1"), (2, "B", "2"), (3, "D", "unnamed"), (5, "C", "3")]
+    assert list(named_rows(iter(cells), 1, ["Y", "X", "Z"])) == [(2, None, "2", None), (3, None, None, None), (5, "3", None, None)]
+
+
 def test_large_files_are_split_by_sheet(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     for name in ("a.xlsx", "b.xlsx", "notes.txt", ".hidden.xlsx"):
