@@ -21,6 +21,9 @@ UNREADABLE = "unreadable_row"
 # In mounted folders (file:) Hadoop would put a checksum file beside each file.  Other stores ignore these settings.
 PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Texts may hold line breaks, so a file is read by one task; large tables are written as several files.
+ROWS_PER_FILE = 200_000
+
 # How fields are written: all quoted, white space as it is.
 FIELDS = {"quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
           "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -60,7 +63,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     """
     writer = df.write.mode("overwrite").options(**PLAIN_FILES, **FIELDS).option("header", True)
     if not partition_by:
-        writer.csv(path)
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
         return
     context = df.sparkSession.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)

@@ -230,3 +230,11 @@ def test_grouped_tables_keep_odd_names_and_start_no_processes(spark, tmp_path):
     schema = "text string, id long, name string, part long"
     written = spark.read.schema(schema).csv(str(tmp_path / "out"), header=True, escape='"')
     assert rows_of(written.select(df.columns).toPandas()) == rows_of(df.toPandas())
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path):
+    from civitally.sources.files import write_csv
+
+    write_csv(spark.range(0, 450_000, 1, 1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 450_000
