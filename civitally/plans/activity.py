@@ -20,6 +20,7 @@ from civitally.operators.aggregate import coverage_pct
 from civitally.operators.fuzzy import nearest_reference
 from civitally.operators.reshape import explode_list
 from civitally.operators.timeseries import fill_periods, resample_weekly, running_total
+from civitally.session import checkpoint_root
 from civitally.sources.tables import read_distinct, read_table
 
 # Figures published by hand beside the computed ones (they come from returns
@@ -181,11 +182,12 @@ def run_activity_ward_canonical(spark: SparkSession, data_dir: str) -> DataFrame
 def ward_pupils(activity: DataFrame, wards: DataFrame) -> DataFrame:
     """Untruncated pupils credited per ward code.
 
-    Pupils are summed per distinct label first, so the fuzzy match and its
+    Pupils are summed per distinct label first, once, so the fuzzy match and its
     join see one row per label rather than one per activity.
     """
-    per_label = ward_labels_with_pupils(activity).groupBy("label").agg(F.sum("pupils").alias("pupils"))
-    canon = activity_ward_canonical(activity, wards).select("label", "ward_code")
+    checkpoint_root(activity.sparkSession)
+    per_label = ward_labels_with_pupils(activity).groupBy("label").agg(F.sum("pupils").alias("pupils")).checkpoint()
+    canon = nearest_reference(per_label, "label", wards, "ward_code", "ward_name").select("label", "ward_code")
     return per_label.join(canon, on="label").groupBy("ward_code").agg(F.sum("pupils").alias("pupils"))
 
 
