@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitally.functions.fuzzy import label_score, match_form, pair_score, sorted_form
@@ -80,6 +80,14 @@ def _best_by(pairs: DataFrame, keys: Sequence[str], tie: str, carry: Sequence[st
     return out.select(*keys, (-F.col("_b.neg")).alias("score"), *[F.col(f"_b.{c}").alias(c) for c in carry])
 
 
+def close_references(labels: DataFrame, label: str, reference: DataFrame, ref_key: str, ref_label: str, threshold: float) -> DataFrame:
+    """Each distinct label with the reference rows that it scores at least ``threshold`` against, and the score."""
+    checkpoint_root(labels.sparkSession)
+    left = with_forms(labels.select(label).where(F.col(label).isNotNull()).distinct().checkpoint(), label, "l_")
+    right = with_forms(reference.select(ref_key, ref_label), ref_label, "r_")
+    return scored_pairs(left, right, threshold).groupBy(label, ref_key).agg(F.max("score").alias("score")).checkpoint()
+
+
 def best_labels_per_reference(
     labels: DataFrame,
     group_cols: Sequence[str],
@@ -95,12 +103,28 @@ def best_labels_per_reference(
     groups have them; reference rows with no label at or above the threshold give
     no row.
     """
-    checkpoint_root(labels.sparkSession)
-    named = labels.select(*group_cols, label).where(F.col(label).isNotNull())
-    left = with_forms(named.select(label).distinct().checkpoint(), label, "l_")
-    right = with_forms(reference.select(ref_key, ref_label), ref_label, "r_")
-    close = scored_pairs(left, right, threshold).groupBy(label, ref_key).agg(F.max("score").alias("score")).checkpoint()
-    return _best_by(named.join(close, label), [*group_cols, ref_key], label, [label])
+    close = close_references(labels, label, reference, ref_key, ref_label, threshold)
+    return _best_by(labels.select(*group_cols, label).join(close, label), [*group_cols, ref_key], label, [label])
+
+
+def rows_of_best_labels(
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    label: str,
+    reference: DataFrame,
+    ref_key: str,
+    ref_label: str,
+    threshold: float = 90.0,
+) -> DataFrame:
+    """The rows whose label ``best_labels_per_reference`` picks, each with the reference row that it was picked for.
+
+    Rows of groups with a null are left out.  The rows meet their rivals in one
+    shuffle, instead of one for the best labels and another to find their rows.
+    """
+    close = close_references(rows, label, reference, ref_key, ref_label, threshold)
+    rivals = Window.partitionBy(*group_cols, ref_key).orderBy(F.desc("score"), label)
+    named = rows.dropna(subset=list(group_cols)).join(close, label)
+    return named.withColumn("_place", F.rank().over(rivals)).where("_place = 1").drop("_place", "score")
 
 
 def nearest_reference(labels: DataFrame, label: str, reference: DataFrame, ref_key: str, ref_label: str) -> DataFrame:

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -98,16 +100,26 @@ def _write_mounted_groups(df: DataFrame, root: str, partition_by: Sequence[str])
         values = [re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", v) if v else "__HIVE_DEFAULT_PARTITION__" for v in key]
         return os.path.join(root, *[f"{n}={v}" for n, v in zip(names, values)])
 
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Each run of rows of one group: its key, and its lines as one text."""
+        *keys, line = batch.columns
+        begins = np.arange(len(line)) == 0
+        for key in keys:
+            codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            begins[1:] |= codes[1:] != codes[:-1]
+        starts = np.flatnonzero(begins)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([*starts, len(line)], pa.int32()), line), "\n")
+        return zip(*[key.take(pa.array(starts)).to_pylist() for key in keys], texts.to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
         written = 0
-        for key, group in groupby(rows, lambda row: row[:-1]):
+        for key, group in groupby((run for batch in batches for run in runs(batch)), lambda run: run[:-1]):
             folder = folder_of(key)
             os.makedirs(folder, exist_ok=True)
             begun = os.path.join(folder, f".{uuid.uuid4().hex}")
             with open(begun, "w", encoding="utf-8", newline="") as out:
                 out.write(header + "\n")
-                out.writelines(row[-1] + "\n" for row in group)
+                out.writelines(run[-1] + "\n" for run in group)
             os.replace(begun, os.path.join(folder, "part-00000.csv"))
             written += 1
         yield pa.RecordBatch.from_pydict({"files": [written]})

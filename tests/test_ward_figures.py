@@ -33,6 +33,18 @@ def test_ward_tables_read_the_totals_once(spark):
     assert reads.value == 6
 
 
+def test_ward_rows_are_found_with_their_best_labels(spark):
+    """Rows are joined with the close labels alone, not once more with the best of them; groups with a null have no rows."""
+    theme = "WARDS - FUNDED"
+    totals = spark.createDataFrame(
+        [("a.xlsx", "spark", theme, "mill lane", 1.0), ("a.xlsx", "spark", theme, "Mill Lane", 2.0), ("a.xlsx", "spark", theme, "Mill Lane", 2.0),
+         ("a.xlsx", "kindle", theme, "Mill Lame", 3.0), (None, "spark", theme, "Mill Lane", 4.0), ("a.xlsx", None, theme, "Mill Lane", 5.0)],
+        "workbook string, programme string, theme string, metric string, total double")
+    tables = ward_tables(totals, _wards(spark))
+    assert sorted(map(tuple, tables.select("programme", "ward_name", "value").collect())) == [("spark", "Mill Lane", 2), ("spark", "Mill Lane", 2)]
+    assert tables._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_ward_pupils_read_the_activities_once(spark):
     activity = spark.createDataFrame([(1, 10.0, "['Mill Lane', 'Harbour Est']"), (2, 5.0, "['Mill Lane']"), (3, None, None)],
                                      "activity_id long, pupil_count double, wards string").withColumn("date", F.lit("2024-01-05").cast("timestamp_ntz"))
