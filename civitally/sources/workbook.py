@@ -36,15 +36,19 @@ from civitally.sources.schemas import GRANT_SHEETS
 CELL_SCHEMA = "workbook string, sheet string, row_num long, col string, value string"
 SPLIT_BYTES = 8_000_000  # a task reads about this much of zipped small files; larger files are split by sheet
 BLOCK_CELLS = 20_000
+SHORT_PART = 500_000  # bytes of XML that are parsed at once
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_CELL, _VALUE, _INLINE, _TEXT = (_MAIN + tag for tag in ("c", "v", "is", "t"))
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
 def _text(el: ET.Element) -> str:
     """Plain or partly formatted text, without the reading aids that may stand beside it."""
-    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in el.findall(path))
+    if len(el) == 1 and el[0].tag == _TEXT:
+        return el[0].text or ""
+    return "".join(t.text or "" for path in (_TEXT, f"{_MAIN}r/{_TEXT}") for t in el.findall(path))
 
 
 def _letters(place: int) -> str:
@@ -64,7 +68,17 @@ def _place(letters: str) -> int:
 
 
 def _elements(part: IO[bytes], parent: str, tag: str) -> Iterator[ET.Element]:
-    """Every ``tag`` directly below ``parent``, forgotten once it has been used."""
+    """Every ``tag`` directly below ``parent``.
+
+    A short part is parsed at once, which is several times faster.  In a long one
+    each element is forgotten once it has been used.
+    """
+    text = part.read(SHORT_PART + 1)
+    if len(text) <= SHORT_PART:
+        for holder in ET.fromstring(text).iter(_MAIN + parent):
+            yield from holder.iterfind(_MAIN + tag)
+        return
+    part.seek(0)
     holder = None
     for event, el in ET.iterparse(part, ("start", "end")):
         if event == "start" and el.tag == _MAIN + parent:
@@ -102,25 +116,29 @@ def sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 def sheet_cells(part: IO[bytes], shared: SharedTexts) -> Iterator[tuple[int, str, str]]:
     """Row number, column letters and text of every cell that holds something."""
-    row_num = 0
+    row_num, letters = 0, {}
     for row in _elements(part, "sheetData", "row"):
         row_num = int(row.get("r") or row_num + 1)  # rows and cells without a reference follow the one before
         column = 0
-        for c in row.findall(f"{_MAIN}c"):
+        for c in row.findall(_CELL):
             ref = _CELL_REF.fullmatch(c.get("r", ""))
             column = _place(ref.group(1)) if ref else column + 1
-            kind, v = c.get("t"), c.find(f"{_MAIN}v")
+            if not len(c):
+                continue
+            kind, v = c.get("t"), c.find(_VALUE)
             if kind == "s" and v is not None:
                 value = shared[int(v.text)]
             elif kind == "inlineStr":
-                inline = c.find(f"{_MAIN}is")
+                inline = c.find(_INLINE)
                 value = _text(inline) if inline is not None else None
             elif kind == "b" and v is not None:
                 value = "TRUE" if v.text == "1" else "FALSE"
             else:
                 value = v.text if v is not None else None
             if value:
-                yield row_num, _letters(column), value
+                if column not in letters:
+                    letters[column] = _letters(column)
+                yield row_num, letters[column], value
 
 
 @dataclass
@@ -244,7 +262,7 @@ def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", split_b
     spark.dataSource.register(WorkbookSource)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     full = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    options = {"glob": glob, "tasks": spark.sparkContext.defaultParallelism, "splitBytes": split_bytes, "header": header}
+    options = {"glob": glob, "tasks": 4 * spark.sparkContext.defaultParallelism, "splitBytes": split_bytes, "header": header}
     return spark.read.format("xlsx").options(**options).load(full, schema=schema or CELL_SCHEMA)
 
 

@@ -6,6 +6,7 @@ import tracemalloc
 import zipfile
 
 from civitally.plans import grants, publish
+from civitally.sources import workbook
 from civitally.sources.workbook import WorkbookReader, named_rows, read_grant_workbooks, scan_workbooks
 
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
@@ -79,6 +80,28 @@ def test_large_files_are_split_by_sheet(spark):
     assert scan_workbooks(spark, tempfile.mkdtemp(prefix="run-")).count() == 0
 
 
+def test_small_files_are_shared_out_in_small_portions(spark):
+    """Each core gets several portions, so none waits long for the last one."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(4 * cores):
+        make_workbook(os.path.join(folder, f"{i}.xlsx"))
+    assert scan_workbooks(spark, folder).rdd.getNumPartitions() > 2 * cores
+
+
+def test_short_and_long_parts_give_the_same_cells(monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "book.xlsx")
+    make_workbook(path)
+    reader = WorkbookReader(path, "*", 1, 1_000_000)
+
+    def cells():
+        return [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+
+    short = cells()
+    monkeypatch.setattr(workbook, "SHORT_PART", 10)
+    assert len(short) == 17 and cells() == short
+
+
 def test_a_large_sheet_is_read_in_little_memory():
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "large.xlsx")
     rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="C{i}" t="s"><v>{i % 7}</v></c></row>' for i in range(1, 100_001))
